@@ -96,15 +96,21 @@ def _model_input(df: DataFrame) -> DataFrame:
     )
 
 
-def train_sentiment_model(labelled: DataFrame, *, num_features: int = 1 << 18, reg: float = 0.02) -> PipelineModel:
-    """Fit a multinomial logistic regression on hashed words and word pairs.
+def train_sentiment_model(
+    labelled: DataFrame, *, num_features: int = 1 << 12, reg: float = 0.003, standardize: bool = False
+) -> PipelineModel:
+    """Fit a multinomial logistic regression on hashed words and word pairs
+    plus the lexicon's multi-line rating.
 
     ``labelled`` holds ``text`` and ``consensus``.  Hashing needs no
     vocabulary on the driver, so the feature space does not grow with data.
+    Features are not standardised: a rare word would otherwise weigh as much
+    as the lexicon's rating, which every post carries, and few labels would
+    overfit.
     """
     label_ix = StringIndexer(inputCol="consensus", outputCol="_label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
-                            regParam=reg, elasticNetParam=0.0, maxIter=100)
+                            regParam=reg, elasticNetParam=0.0, maxIter=50, standardization=standardize)
     pipeline = Pipeline(stages=[*_features_pipeline(num_features), label_ix, lr])
     return pipeline.fit(_model_input(labelled))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators.sentiment import classify_custom_lexicon as classify_custom
-from keyword_pulse.plans.sql import RATED_FEED
+from keyword_pulse.plans.sql import RATED_FEED, lower_sql
 from keyword_pulse.sources import config
 from keyword_pulse.sources.posts import read_table
 
@@ -29,7 +29,7 @@ VALIDATE_KEYWORD_LISTS_SQL = f"""
 WITH v AS ({_VALIDATED_LISTS})
 SELECT list_id, list_name, status,
        CASE WHEN status = 'rejected' THEN NULL ELSE kws END AS keywords,
-       CASE WHEN status = 'ok' THEN list_filter(kws, lambda k: k <> lower(k)) ELSE [] END AS warnings
+       CASE WHEN status = 'ok' THEN list_filter(kws, lambda k: k <> {lower_sql('k')}) ELSE [] END AS warnings
 FROM v
 """
 

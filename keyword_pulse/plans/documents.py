@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators.keywords import tag_keyword
-from keyword_pulse.plans.sql import first_keyword, sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, first_keyword, sentiment
 from keyword_pulse.sources.posts import read_table
 
 # Keywords tracked in documents, in list order.
 DOCUMENT_KEYWORDS: tuple[str, ...] = ("tion", "with", "that", "flink")
 
 TAG_LONG_DOCUMENTS_SQL = f"""
-SELECT doc_id, {first_keyword('lower(text)', DOCUMENT_KEYWORDS)} AS keyword FROM documents
-WHERE {first_keyword('lower(text)', DOCUMENT_KEYWORDS)} IS NOT NULL
+SELECT doc_id, {first_keyword(LOWER_TEXT, DOCUMENT_KEYWORDS)} AS keyword FROM documents
+WHERE {first_keyword(LOWER_TEXT, DOCUMENT_KEYWORDS)} IS NOT NULL
 """
 
 
@@ -26,8 +26,8 @@ def tag_long_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DOCUMENTS_KEYWORD_REPORT_SQL = f"""
-WITH r AS (SELECT {first_keyword('lower(text)', DOCUMENT_KEYWORDS)} AS keyword,
-                  {sentiment('lower(text)', multiline=True)} AS sentiment FROM documents)
+WITH r AS (SELECT {first_keyword(LOWER_TEXT, DOCUMENT_KEYWORDS)} AS keyword,
+                  {sentiment(LOWER_TEXT, multiline=True)} AS sentiment FROM documents)
 SELECT keyword, count(*) AS mentions, count(*) + 1 AS score,
        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative

@@ -11,7 +11,7 @@ from keyword_pulse.functions.lexicon import DEFAULT_LEXICON
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators import keywords as kw
 from keyword_pulse.operators import sentiment as sent
-from keyword_pulse.plans.sql import RATED_FEED, first_keyword, floor_seconds, quote, sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, RATED_FEED, first_keyword, floor_seconds, quote, sentiment
 from keyword_pulse.sources.posts import read_table
 
 FEED = "feed_posts"
@@ -72,8 +72,8 @@ def keyword_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MULTILINE_KEYWORD_REPORT_SQL = f"""
-WITH r AS (SELECT {first_keyword('lower(text)')} AS keyword,
-                  {sentiment('lower(text)', multiline=True)} AS sentiment FROM feed_posts)
+WITH r AS (SELECT {first_keyword(LOWER_TEXT)} AS keyword,
+                  {sentiment(LOWER_TEXT, multiline=True)} AS sentiment FROM feed_posts)
 SELECT keyword, count(*) AS mentions, count(*) + 1 AS score,
        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative
@@ -151,7 +151,7 @@ def tag_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kw.tag_keyword(posts, KeywordList.default())
 
 
-NORMALIZE_TEXT_SQL = "SELECT post_id, lower(text) AS text FROM feed_posts"
+NORMALIZE_TEXT_SQL = f"SELECT post_id, {LOWER_TEXT} AS text FROM feed_posts"
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def unmatched_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return un.select("post_id", lines.unmatched_line(F.col("text")).alias("line"))
 
 
-CLASSIFY_SENTIMENT_SQL = f"SELECT post_id, lower(text) AS text, {sentiment('lower(text)')} AS sentiment FROM feed_posts"
+CLASSIFY_SENTIMENT_SQL = f"SELECT post_id, {LOWER_TEXT} AS text, {sentiment(LOWER_TEXT)} AS sentiment FROM feed_posts"
 
 
 def classify_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def classify_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CLASSIFY_SENTIMENT_MULTILINE_SQL = (
-    f"SELECT post_id, lower(text) AS text, {sentiment('lower(text)', multiline=True)} AS sentiment FROM feed_posts"
+    f"SELECT post_id, {LOWER_TEXT} AS text, {sentiment(LOWER_TEXT, multiline=True)} AS sentiment FROM feed_posts"
 )
 
 
@@ -228,12 +228,12 @@ def format_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tracking and sampling
 
-TRACK_FILTER_SQL = """
-SELECT post_id, received_at, text FROM feed_posts
+TRACK_FILTER_SQL = f"""
+SELECT post_id, received_at, text FROM (SELECT *, {LOWER_TEXT} AS t FROM feed_posts)
 WHERE text IS NOT NULL AND (
-  contains(lower(text), 'spark') OR contains(lower(text), 'storm')
-  OR (contains(lower(text), 'big') AND contains(lower(text), 'data'))
-  OR contains(lower(text), 'flink'))
+  contains(t, 'spark') OR contains(t, 'storm')
+  OR (contains(t, 'big') AND contains(t, 'data'))
+  OR contains(t, 'flink'))
 """
 
 
@@ -260,7 +260,7 @@ def sampled_keyword_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SAMPLED_FEED_JOB_SQL = f"""
-SELECT post_id, {quote(lines.UNMATCHED_PREFIX)} || lower(text) AS line FROM feed_posts
+SELECT post_id, {quote(lines.UNMATCHED_PREFIX)} || {LOWER_TEXT} AS line FROM feed_posts
 WHERE substr(md5(CAST(post_id AS VARCHAR)), 1, 4) < '199a' AND text IS NOT NULL
 """
 

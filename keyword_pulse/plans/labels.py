@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyword_pulse.operators import labels
-from keyword_pulse.plans.sql import sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, sentiment
 from keyword_pulse.sources.posts import read_table
 
 CONSENSUS_SQL = """
@@ -26,7 +26,7 @@ SELECT post_id, value AS consensus FROM ranked WHERE rk = 1 AND ties = 1
 LEXICON_VS_LABELS_SQL = f"""
 WITH c AS ({CONSENSUS_SQL}),
 p AS (SELECT DISTINCT post_id, text FROM feed_posts WHERE text IS NOT NULL),
-r AS (SELECT c.consensus AS h, {sentiment('lower(p.text)')} AS l FROM c JOIN p USING (post_id)),
+r AS (SELECT c.consensus AS h, {sentiment(lower_sql('p.text'))} AS l FROM c JOIN p USING (post_id)),
 s(v) AS (VALUES ('positive'), ('negative'), ('neutral'))
 SELECT hs.v AS human_label, ls.v AS lexicon_label, count(r.h) AS posts
 FROM s hs CROSS JOIN s ls LEFT JOIN r ON r.h = hs.v AND r.l = ls.v

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.functions.text import utc_date
 from keyword_pulse.operators import aggregates as agg
-from keyword_pulse.plans.sql import first_keyword, sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, first_keyword, sentiment
 from keyword_pulse.session import work_dir
 from keyword_pulse.sinks.writers import read_table as read_written
 from keyword_pulse.sinks.writers import write_table
@@ -109,7 +109,7 @@ def feed_notice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RAW_FEED_KEYWORD_REPORT_SQL = f"""
-WITH p AS (SELECT lower(text) AS t FROM ({PARSED_LINES})
+WITH p AS (SELECT {LOWER_TEXT} AS t FROM ({PARSED_LINES})
            WHERE NOT corrupt AND notice IS NULL AND text IS NOT NULL),
 r AS (SELECT {first_keyword('t')} AS keyword, {sentiment('t')} AS sentiment FROM p)
 SELECT keyword, count(*) AS mentions, count(*) + 1 AS score,

@@ -13,6 +13,15 @@ def quote(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
+def lower_sql(x: str) -> str:
+    """Lower-case ``x`` the way Spark does: capital dotted I becomes ``i`` plus a
+    combining dot, and a capital sigma ending a word becomes final sigma."""
+    return rf"lower(regexp_replace(replace({x}, 'İ', 'i̇'), '(\p{{L}})Σ(\P{{L}}|$)', '\1ς\2', 'g'))"
+
+
+LOWER_TEXT = lower_sql("text")
+
+
 def any_contains(t: str, needles: Sequence[str]) -> str:
     if not needles:
         return "FALSE"
@@ -51,6 +60,6 @@ def floor_seconds(ts: str, seconds: int) -> str:
 
 # Feed rows with lowered text ``t``, keyword and sentiment, as a CTE body.
 RATED_FEED = (
-    f"SELECT *, lower(text) AS t, {first_keyword('lower(text)')} AS keyword, "
-    f"{sentiment('lower(text)')} AS sentiment FROM feed_posts"
+    f"SELECT *, {LOWER_TEXT} AS t, {first_keyword(LOWER_TEXT)} AS keyword, "
+    f"{sentiment(LOWER_TEXT)} AS sentiment FROM feed_posts"
 )

@@ -10,9 +10,6 @@ import duckdb
 
 TABLES = ("feed_posts", "feed_lines", "post_labels", "keyword_lists", "sentiment_stems", "documents")
 
-# Lower-casing of capital dotted I and Greek final sigma is left open by the
-# rules; Spark and DuckDB differ on both, so both sides are folded to one form.
-_OPEN_CASE = {"i̇": "i", "ς": "σ"}
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -30,10 +27,6 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if isinstance(v, str):
-        for a, b in _OPEN_CASE.items():
-            v = v.replace(a, b)
-        return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, float):

@@ -12,8 +12,6 @@ import keyword_pulse.plans as plans
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
-# Keywords of the unicode list whose matches hinge on the open lowering cases.
-_OPEN_KEYWORDS = {"i̇stanbul", "istanbul", "οδοσ"}
 
 
 def _pairs():
@@ -41,7 +39,4 @@ def test_job_matches_sql(spark, size, name, job, sql):
     got = job(spark, tables)
     want = rows_of_sql(duck(tables), sql)
     have = rows_of_spark(got)
-    if name == "multi_list_report":
-        have = type(have)({k: v for k, v in have.items() if k[1] not in _OPEN_KEYWORDS})
-        want = type(want)({k: v for k, v in want.items() if k[1] not in _OPEN_KEYWORDS})
     assert have == want, diff(have, want)
