@@ -74,24 +74,29 @@ def string_array(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
-def matching_keywords(text: Column, keywords: Sequence[str]) -> Column:
-    """Keywords of the list, in list order, that ``text`` contains."""
-    return F.filter(string_array(keywords), lambda k: F.instr(text, k) > 0)
+def first_keyword(text: Column, keywords: Sequence[str]) -> Column:
+    """The first listed keyword contained in ``text``, or null.
+
+    A ``CASE`` chain: it stops at the first match, and each test is a
+    code-generated literal substring search.
+    """
+    if not keywords:
+        return F.lit(None).cast("string")
+    out = None
+    for k in keywords:
+        test = F.instr(text, F.lit(k)) > 0
+        out = F.when(test, F.lit(k)) if out is None else out.when(test, F.lit(k))
+    return out
 
 
 def first_keyword_array(text: Column, keywords: Sequence[str]) -> Column:
-    """A zero- or one-element array with the first listed keyword contained.
+    """A one-element array holding :func:`first_keyword` (null when none).
 
-    Meant to be exploded: a ``Generate`` node stops Catalyst from pushing the
-    "has a keyword" filter below the projection, which would otherwise copy
-    the lowering and the substring search into the filter.
+    Meant to be exploded and filtered afterwards: the ``Generate`` node stops
+    Catalyst from pushing the "has a keyword" filter below the projection,
+    which would otherwise evaluate the lowering and the keyword search twice.
     """
-    return F.slice(matching_keywords(text, keywords), 1, 1)
-
-
-def first_keyword(text: Column, keywords: Sequence[str]) -> Column:
-    """The first listed keyword contained in ``text``, or null."""
-    return F.get(matching_keywords(text, keywords), 0)
+    return F.array(first_keyword(text, keywords))
 
 
 def floor_time(ts: Column, interval: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon, sentiment
-from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered, string_array
+from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered
 from keyword_pulse.operators.keywords import Keywords, keyword_frame, tag_keyword
 from keyword_pulse.operators.sentiment import classify_sentiment
 
@@ -184,12 +184,10 @@ def multi_list_report(
         )
     t = F.col("_t")
     base = posts.select(lowered("text").alias("_t")).select("_t", sentiment(t, lexicon).alias("sentiment"))
-    def tagged_by(lid: int, kws: KeywordList) -> Column:
-        first = F.slice(F.filter(string_array(list(kws)), lambda k: F.instr(t, k) > 0), 1, 1)
-        return F.transform(first, lambda k: F.struct(F.lit(lid).cast("bigint").alias("list_id"), k.alias("keyword")))
-
-    tags = F.concat(*[tagged_by(lid, kws) for lid, kws in lists])
-    tagged = base.select("sentiment", F.inline(tags))
+    tags = F.array(
+        *[F.struct(F.lit(lid).cast("bigint").alias("list_id"), first_keyword(t, list(kws)).alias("keyword")) for lid, kws in lists]
+    )
+    tagged = base.select("sentiment", F.inline(tags)).where(F.col("keyword").isNotNull())
     return tagged.groupBy("list_id", "keyword").agg(*report_measures(1))
 
 

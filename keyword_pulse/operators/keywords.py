@@ -19,6 +19,17 @@ def normalize_text(posts: DataFrame, text_col: str = "text") -> DataFrame:
     return posts.withColumn(text_col, lowered(text_col))
 
 
+def with_first_keyword(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:
+    """All rows, text lowered, with ``keyword`` = first listed keyword contained
+    (null when none or when the text is null).
+
+    The text is lowered once and the keyword search runs once per row.
+    """
+    kws = as_keyword_list(keywords)
+    low = posts.withColumn(text_col, lowered(text_col))
+    return low.select("*", F.explode(first_keyword_array(F.col(text_col), list(kws))).alias("keyword"))
+
+
 def tag_keyword(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:
     """Rows that contain a keyword, with the text lowered and ``keyword`` added.
 
@@ -26,17 +37,13 @@ def tag_keyword(posts: DataFrame, keywords: Keywords = None, *, text_col: str =
     contains as a literal substring, wherever it sits in the text.  Rows with
     null text or no keyword give no row; a row is counted once.
     """
-    kws = as_keyword_list(keywords)
-    low = posts.withColumn(text_col, lowered(text_col))
-    return low.select("*", F.explode(first_keyword_array(F.col(text_col), list(kws))).alias("keyword"))
+    return with_first_keyword(posts, keywords, text_col=text_col).where(F.col("keyword").isNotNull())
 
 
 def unmatched_posts(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:
     """Rows whose lowered text contains none of the keywords (null text excluded)."""
-    kws = list(as_keyword_list(keywords))
-    low = posts.withColumn(text_col, lowered(text_col))
-    t = F.col(text_col)
-    return low.where(t.isNotNull() & ~F.exists(string_array(kws), lambda k: F.instr(t, k) > 0))
+    tagged = with_first_keyword(posts, keywords, text_col=text_col)
+    return tagged.where(F.col(text_col).isNotNull() & F.col("keyword").isNull()).drop("keyword")
 
 
 def track_filter(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:

@@ -60,7 +60,7 @@ def tracking_lists(spark: SparkSession, tables_dir: str) -> list[tuple[int, Keyw
 
 def multi_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report once per valid keyword list, in one pass of the feed."""
-    posts = read_table(spark, tables_dir, "feed_posts", ["text"])
+    posts = read_table(spark, tables_dir, "feed_posts", ["text"], spread=True)
     return agg.multi_list_report(posts, tracking_lists(spark, tables_dir))
 
 
@@ -70,13 +70,13 @@ def lexicons(spark: SparkSession, tables_dir: str):
 
 def custom_lexicon_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report rated by each user-supplied lexicon."""
-    posts = read_table(spark, tables_dir, "feed_posts", ["text"])
+    posts = read_table(spark, tables_dir, "feed_posts", ["text"], spread=True)
     return agg.custom_lexicon_report(posts, lexicons(spark, tables_dir), KeywordList.default())
 
 
 def classify_custom_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post rated by every user-supplied lexicon."""
-    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"])
+    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"], spread=True)
     return classify_custom(posts, lexicons(spark, tables_dir))
 
 

@@ -21,7 +21,7 @@ WHERE {first_keyword(LOWER_TEXT, DOCUMENT_KEYWORDS)} IS NOT NULL
 
 def tag_long_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's first listed keyword, over its whole text."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"], spread=True)
     return tag_keyword(docs, KeywordList.of(DOCUMENT_KEYWORDS)).select("doc_id", "keyword")
 
 
@@ -37,5 +37,5 @@ FROM r WHERE keyword IS NOT NULL GROUP BY keyword
 
 def documents_keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report over documents, rating multi-line texts too."""
-    docs = read_table(spark, tables_dir, "documents", ["text"])
+    docs = read_table(spark, tables_dir, "documents", ["text"], spread=True)
     return agg.keyword_report(docs, KeywordList.of(DOCUMENT_KEYWORDS), multiline=True)

@@ -18,7 +18,7 @@ FEED = "feed_posts"
 
 
 def _feed(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, tables_dir, FEED, list(columns))
+    return read_table(spark, tables_dir, FEED, list(columns), spread=True)
 
 
 # ---------------------------------------------------------------- reports

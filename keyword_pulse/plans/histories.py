@@ -25,7 +25,7 @@ FROM r WHERE keyword IS NOT NULL
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_posts", ["post_id", "created_at", "received_at", "text"])
+    return read_table(spark, tables_dir, "feed_posts", ["post_id", "created_at", "received_at", "text"], spread=True)
 
 
 def running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

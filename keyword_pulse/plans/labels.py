@@ -36,7 +36,7 @@ GROUP BY hs.v, ls.v
 
 def lexicon_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion table of human consensus against the default lexicon."""
-    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"])
+    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"], spread=True)
     judged = read_table(spark, tables_dir, "post_labels")
     return labels.lexicon_vs_labels(posts, judged)
 
@@ -44,6 +44,6 @@ def lexicon_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learned_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment of every distinct post from a model trained on consensus labels
     (held-out posts excluded from training)."""
-    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"])
+    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"], spread=True)
     judged = read_table(spark, tables_dir, "post_labels")
     return labels.learned_sentiment(posts, judged)

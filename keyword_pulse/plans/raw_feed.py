@@ -17,7 +17,7 @@ from keyword_pulse.sources.posts import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines", ["line_id", "landed_file", "line_no", "line"])
+    return read_table(spark, tables_dir, "feed_lines", ["line_id", "landed_file", "line_no", "line"], spread=True)
 
 
 # The strict parse restated with DuckDB's JSON functions.

@@ -36,10 +36,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one Parquet table, keeping only ``columns`` so the scan prunes."""
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None, *, spread: bool = False
+) -> DataFrame:
+    """Read one Parquet table, keeping only ``columns`` so the scan prunes.
+
+    With ``spread`` the rows are spread over all task slots when the scan
+    itself yields fewer splits (see :func:`spread_small_scan`).
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all task slots if it has fewer splits than slots.
+
+    Per-row text work (lowering, substring search, JSON parsing) is CPU-bound;
+    a table stored as one large row group would otherwise run on one core.
+    A table of many files already has more splits than slots and is returned
+    unchanged, so large inputs pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def read_posts(

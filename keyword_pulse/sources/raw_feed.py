@@ -51,6 +51,10 @@ def parse_timestamp(s: Column) -> Column:
     return F.when(s.rlike(_ISO_TS), iso.try_cast("timestamp"))
 
 
+_MEMBERS = {"post_id": "bigint", "ts": "string", "text": "string", "notice": "string"}
+_AUTHOR = {"user_id": "bigint", "lang": "string"}
+
+
 def parse_feed_lines(lines: DataFrame, *, line_col: str = "line", with_author: bool = False) -> DataFrame:
     """Parse each line into ``post_id, ts, text, notice`` plus a ``corrupt`` flag.
 
@@ -60,43 +64,39 @@ def parse_feed_lines(lines: DataFrame, *, line_col: str = "line", with_author: b
     Absent members and JSON nulls are fine and give null.  Corrupt lines keep
     all parsed fields null.  With ``with_author`` the schema also holds
     ``user_id`` (integer) and ``lang`` (string).  Input columns pass through.
+
+    Each line is parsed once; every member is extracted once, and its JSON
+    type and typed value are read from that extract.
     """
-    v = F.try_parse_json(F.col(line_col))
-    top = F.schema_of_variant(v)
-    pid_t, ts_t, text_t, notice_t = (_json_type(v, m) for m in ("post_id", "ts", "text", "notice"))
-    pid = F.try_variant_get(v, "$.post_id", "bigint")
-    ts_s = F.try_variant_get(v, "$.ts", "string")
-    ts = parse_timestamp(ts_s)
-
-    ok = (
-        v.isNotNull()
-        & top.startswith("OBJECT")
-        & (_absent_or_null(pid_t) | (pid_t.isin(*_INTEGRAL) & pid.isNotNull()))
-        & (_absent_or_null(text_t) | (text_t == "STRING"))
-        & (_absent_or_null(notice_t) | (notice_t == "STRING"))
-        & (_absent_or_null(ts_t) | ((ts_t == "STRING") & ts.isNotNull()))
-    )
-    fields = {
-        "post_id": pid,
-        "ts": ts,
-        "text": F.try_variant_get(v, "$.text", "string"),
-        "notice": F.try_variant_get(v, "$.notice", "string"),
-    }
-    if with_author:
-        uid_t, lang_t = _json_type(v, "user_id"), _json_type(v, "lang")
-        uid = F.try_variant_get(v, "$.user_id", "bigint")
-        ok = (
-            ok
-            & (_absent_or_null(uid_t) | (uid_t.isin(*_INTEGRAL) & uid.isNotNull()))
-            & (_absent_or_null(lang_t) | (lang_t == "STRING"))
-        )
-        fields["user_id"] = uid
-        fields["lang"] = F.try_variant_get(v, "$.lang", "string")
-
-    # One pass: keep the flag, null the fields of corrupt lines.
-    flagged = lines.withColumn("corrupt", F.coalesce(~ok, F.lit(True)))
-    out = [F.when(~F.col("corrupt"), expr).alias(name) for name, expr in fields.items()]
-    return flagged.select(*lines.columns, *out, "corrupt")
+    members = dict(_MEMBERS, **(_AUTHOR if with_author else {}))
+    parsed = lines.withColumn("_v", F.try_parse_json(F.col(line_col)))
+    extracted = parsed.select("*", *[_member(F.col("_v"), m).alias(f"_m_{m}") for m in members])
+    typed = extracted.select(
+        "*",
+        F.schema_of_variant("_v").alias("_top"),
+        *[F.schema_of_variant(f"_m_{m}").alias(f"_t_{m}") for m in members],
+        *[F.try_variant_get(f"_m_{m}", "$", kind).alias(f"_x_{m}") for m, kind in members.items()],
+    ).withColumn("_x_ts", parse_timestamp(F.col("_x_ts")))
+
+    def t(m: str) -> Column:
+        return F.col(f"_t_{m}")
+
+    def x(m: str) -> Column:
+        return F.col(f"_x_{m}")
+
+    ok = F.col("_v").isNotNull() & F.col("_top").startswith("OBJECT")
+    for m, kind in members.items():
+        if m == "ts":
+            ok = ok & (_absent_or_null(t(m)) | ((t(m) == "STRING") & x(m).isNotNull()))
+        elif kind == "bigint":
+            ok = ok & (_absent_or_null(t(m)) | (t(m).isin(*_INTEGRAL) & x(m).isNotNull()))
+        else:
+            ok = ok & (_absent_or_null(t(m)) | (t(m) == "STRING"))
+    corrupt = F.coalesce(~ok, F.lit(True))
+    fields = F.struct(*[F.when(~corrupt, x(m)).alias(m) for m in members], corrupt.alias("corrupt"))
+    # Generating the parsed row keeps later filters (posts only, corrupt only)
+    # above the parse; pushed below it, they would parse each line again.
+    return typed.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def read_posts_json(lines: DataFrame) -> DataFrame:
