@@ -39,9 +39,10 @@ def running_sums(
     """Add, per name in ``values``, the running sum of that value over rows of
     the same ``keys`` ordered by (``bucket``, ``order``), current row included.
 
-    ``bucket`` must be non-decreasing in ``order``.  One shuffle on
-    (keys, bucket) feeds both the within-bucket window and the bucket totals
-    (the exchange is reused); only the totals are shuffled again.
+    ``bucket`` must be non-decreasing in ``order`` and the values must not be
+    negative (they are counts).  One shuffle on (keys, bucket) feeds both the
+    within-bucket window and the bucket totals (the exchange is reused); only
+    the small table of totals is shuffled again.
     """
     keys = list(keys)
     d = df.withColumn(_BUCKET, bucket)
@@ -52,7 +53,11 @@ def running_sums(
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = part.select("*", *[F.sum(f"_v_{n}").over(w_in).alias(f"_in_{n}") for n in values])
 
-    totals = part.groupBy(*keys, _BUCKET).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    # A running sum of non-negative values peaks at its bucket's total.  Taking
+    # the totals from the windowed rows makes both branches start from the
+    # same shuffle, which Spark then runs once and reuses; the source (and
+    # its text work) is not read a second time.
+    totals = within.groupBy(*keys, _BUCKET).agg(*[F.max(f"_in_{n}").alias(f"_t_{n}") for n in values])
     w_off = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, _BUCKET, *[F.coalesce(F.sum(f"_t_{n}").over(w_off), F.lit(0)).alias(f"_o_{n}") for n in values]
