@@ -64,6 +64,15 @@ def keyword_report(
     )
 
 
+def keyword_report_by(
+    posts: DataFrame, by: Sequence[str], keywords: Keywords = None, lexicon: Lexicon = DEFAULT_LEXICON
+) -> DataFrame:
+    """The keyword report split by extra grouping columns (``by``), such as
+    the post language; null group values form their own group."""
+    rated = rated_posts(posts.select(*by, "text"), keywords, lexicon)
+    return rated.groupBy(*by, "keyword").agg(*report_measures(1))
+
+
 def keyword_counts(posts: DataFrame, keywords: Keywords = None) -> DataFrame:
     """``keyword, mentions`` with exactly one row per configured keyword.
 

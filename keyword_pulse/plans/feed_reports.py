@@ -37,6 +37,20 @@ def keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.keyword_report(_feed(spark, tables_dir, "text"), KeywordList.default())
 
 
+KEYWORD_REPORT_BY_LANG_SQL = f"""
+WITH r AS ({RATED_FEED})
+SELECT lang, keyword, count(*) AS mentions, count(*) + 1 AS score,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
+FROM r WHERE keyword IS NOT NULL GROUP BY lang, keyword
+"""
+
+
+def keyword_report_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword report per guessed post language (null language is its own group)."""
+    return agg.keyword_report_by(_feed(spark, tables_dir, "lang", "text"), ["lang"], KeywordList.default())
+
+
 KEYWORD_COUNTS_SQL = f"""
 WITH r AS ({RATED_FEED}),
 k(keyword) AS (VALUES ('spark'), ('storm'), ('big data'), ('flink'))

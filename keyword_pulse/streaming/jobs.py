@@ -22,7 +22,7 @@ from keyword_pulse.functions import report_lines as lines
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon
 from keyword_pulse.operators import aggregates as agg
-from keyword_pulse.operators.keywords import Keywords, keyword_frame, tag_keyword, unmatched_posts
+from keyword_pulse.operators.keywords import Keywords, keyword_frame, sample_posts, tag_keyword, track_filter, unmatched_posts
 from keyword_pulse.operators.running import running_sums, time_bucket
 from keyword_pulse.sources.config import OK, TrackingList
 from keyword_pulse.streaming.guard import check_checkpoint, fingerprint
@@ -443,10 +443,17 @@ def start_tracking_job(
     *,
     style: str = "per_post",
     bucket: str = "1 minute",
+    sample_fraction: float = 0.1,
+    track: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """A whole tracking job on a stream of posts.
 
+    With an empty keyword list the job follows a repeatable sample of the
+    feed (``sample_fraction``) and logs every sampled post as unmatched.
+    With ``track`` it first keeps only posts about some keyword (every term
+    of a keyword present, any order); tagging is unchanged by that.
+
     ``per_post``: per tagged post the line ``<keyword> references: <n>``, per
     rated post ``Rating of <keyword>: pos <p>, neg <n>``, per unmatched post
     the unmatched line, and each tagged post appended to its keyword's route
@@ -460,7 +467,14 @@ def start_tracking_job(
         raise ValueError("style must be 'per_post' or 'seeded'")
     kws = as_keyword_list(keywords)
     spark = posts.sparkSession
-    check_checkpoint(spark, checkpoint, fingerprint(f"tracking:{style}", kws, lexicon, job_name=job_name))
+    check_checkpoint(
+        spark, checkpoint, fingerprint(f"tracking:{style}", kws, lexicon, job_name=job_name, sample=sample_fraction, track=track)
+    )
+    if len(kws) == 0:
+        # Nothing to track: follow a repeatable sample of the feed instead.
+        posts = sample_posts(posts, sample_fraction)
+    elif track:
+        posts = track_filter(posts, kws)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         state = VersionedTable(batch.sparkSession, f"{out}/state", STATE_SCHEMA)
