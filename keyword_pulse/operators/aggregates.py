@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon, sentiment
 from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered
-from keyword_pulse.operators.keywords import Keywords, keyword_frame, tag_keyword
-from keyword_pulse.operators.sentiment import classify_sentiment
+from keyword_pulse.operators.keywords import Keywords, keyword_frame, tag_keyword, with_computed
 
 REPORT_COLUMNS: tuple[str, ...] = ("keyword", "mentions", "score", "positive", "negative")
 
@@ -40,8 +39,13 @@ def report_measures(initial: int = 1) -> list[Column]:
 def rated_posts(
     posts: DataFrame, keywords: Keywords = None, lexicon: Lexicon = DEFAULT_LEXICON, *, multiline: bool = False
 ) -> DataFrame:
-    """Tagged rows with their sentiment; the text is lowered once."""
-    return classify_sentiment(tag_keyword(posts, keywords), lexicon, multiline=multiline, already_lowered=True)
+    """Tagged rows with their sentiment; the text is lowered once.
+
+    Sentiment is computed for tagged rows only, and behind a generator, so a
+    later filter on it is not pushed back into the scan.
+    """
+    tagged = tag_keyword(posts, keywords)
+    return with_computed(tagged, sentiment=sentiment(F.col("text"), lexicon, multiline=multiline))
 
 
 def keyword_report(
@@ -145,8 +149,9 @@ def sentiment_totals(posts: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> Da
     One global aggregate of six counters (partial per task), unpivoted after
     the aggregation.
     """
-    t = lowered("text")
-    df = posts.select(sentiment(t, lexicon).alias("sentiment"), F.coalesce(has_line_break(t), F.lit(False)).alias("lb"))
+    t = F.col("_t")
+    low = posts.select(lowered("text").alias("_t"))
+    df = low.select(sentiment(t, lexicon).alias("sentiment"), F.coalesce(has_line_break(t), F.lit(False)).alias("lb"))
     cols = []
     for s in (POSITIVE, NEGATIVE, NEUTRAL):
         cols += [F.count_if(_is(s)).alias(f"{s}_n"), F.count_if(_is(s) & F.col("lb")).alias(f"{s}_lb")]

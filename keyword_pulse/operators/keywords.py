@@ -19,6 +19,18 @@ def normalize_text(posts: DataFrame, text_col: str = "text") -> DataFrame:
     return posts.withColumn(text_col, lowered(text_col))
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator.
+
+    Catalyst can push a filter on a projected column below the projection
+    (re-evaluating the expression there, even below a repartition), but not
+    below a generator that produces the column; costly per-row expressions
+    are therefore added this way when rows are later filtered on them.
+    """
+    fields = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(fields)))
+
+
 def with_first_keyword(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:
     """All rows, text lowered, with ``keyword`` = first listed keyword contained
     (null when none or when the text is null).
@@ -42,8 +54,9 @@ def tag_keyword(posts: DataFrame, keywords: Keywords = None, *, text_col: str =
 
 def unmatched_posts(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:
     """Rows whose lowered text contains none of the keywords (null text excluded)."""
-    tagged = with_first_keyword(posts, keywords, text_col=text_col)
-    return tagged.where(F.col(text_col).isNotNull() & F.col("keyword").isNull()).drop("keyword")
+    present = posts.where(F.col(text_col).isNotNull())
+    tagged = with_first_keyword(present, keywords, text_col=text_col)
+    return tagged.where(F.col("keyword").isNull()).drop("keyword")
 
 
 def track_filter(posts: DataFrame, keywords: Keywords = None, *, text_col: str = "text") -> DataFrame:
@@ -54,17 +67,16 @@ def track_filter(posts: DataFrame, keywords: Keywords = None, *, text_col: str =
     changes tagging.  Rows pass unchanged.
     """
     kws = as_keyword_list(keywords)
-    t = lowered(text_col)
-    tests = []
+    low = with_computed(posts, _low=lowered(text_col))
+    t = F.col("_low")
+    passes = F.lit(False)
     for terms in kws.track_terms():
         all_terms = F.lit(True)
         for term in terms:
             all_terms = all_terms & t.contains(F.lit(term))
-        tests.append(all_terms)
-    passes = F.lit(False)
-    for test in tests:
-        passes = passes | test
-    return posts.where(F.col(text_col).isNotNull() & passes)
+        passes = passes | all_terms
+    checked = with_computed(low, _tracked=F.col(text_col).isNotNull() & passes)
+    return checked.where(F.col("_tracked")).drop("_tracked", "_low")
 
 
 def sample_threshold(fraction: float) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS, Lexicon, sentiment
 from keyword_pulse.functions.text import lowered
+from keyword_pulse.operators.keywords import with_computed
 
 # Label spellings annotators type, after trimming and lower-casing.
 LABEL_ALIASES = {"positive": POSITIVE, "pos": POSITIVE, "negative": NEGATIVE, "neg": NEGATIVE, "neutral": NEUTRAL, "neu": NEUTRAL}
@@ -17,11 +18,8 @@ LABEL_ALIASES = {"positive": POSITIVE, "pos": POSITIVE, "negative": NEGATIVE, "n
 
 def clean_label(label: Column) -> Column:
     """Trim and lower a typed label; map ``pos``/``neg``/``neu``; else null."""
-    l = F.lower(F.trim(label))
-    out = None
-    for raw, value in LABEL_ALIASES.items():
-        out = (F.when(l == raw, F.lit(value)) if out is None else out.when(l == raw, F.lit(value)))
-    return out
+    aliases = F.create_map(*[F.lit(x) for pair in LABEL_ALIASES.items() for x in pair])
+    return F.try_element_at(aliases, F.lower(F.trim(label)))
 
 
 def consensus_labels(post_labels: DataFrame) -> DataFrame:
@@ -56,9 +54,8 @@ def labelled_posts(posts: DataFrame, post_labels: DataFrame) -> DataFrame:
 
 def lexicon_vs_labels(posts: DataFrame, post_labels: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Nine rows ``human_label, lexicon_label, posts`` counting distinct posts."""
-    rated = labelled_posts(posts, post_labels).select(
-        F.col("consensus").alias("h"), sentiment(lowered("text"), lexicon).alias("l")
-    )
+    low = with_computed(labelled_posts(posts, post_labels).select(F.col("consensus").alias("h"), "text"), _t=lowered("text"))
+    rated = low.select("h", sentiment(F.col("_t"), lexicon).alias("l"))
     pairs = [(h, l) for h in SENTIMENTS for l in SENTIMENTS]
     counts = rated.agg(*[F.count_if((F.col("h") == h) & (F.col("l") == l)).alias(f"{h}_{l}") for h, l in pairs])
     rows = F.array(
@@ -90,10 +87,8 @@ def _features_pipeline(num_features: int) -> list:
 
 def _model_input(df: DataFrame) -> DataFrame:
     """Text features: the text itself and the lexicon's multi-line rating."""
-    t = lowered("text")
-    return df.withColumn("_text", F.coalesce(t, F.lit(""))).withColumn(
-        "_lexicon", sentiment(t, DEFAULT_LEXICON, multiline=True)
-    )
+    low = df.withColumn("_text", F.coalesce(lowered("text"), F.lit("")))
+    return low.withColumn("_lexicon", sentiment(F.col("_text"), DEFAULT_LEXICON, multiline=True))
 
 
 def train_sentiment_model(

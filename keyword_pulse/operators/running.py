@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon
-from keyword_pulse.functions.text import first_keyword, floor_time, interval_micros, lowered
+from keyword_pulse.functions.text import floor_time, interval_micros
 from keyword_pulse.operators.aggregates import rated_posts
-from keyword_pulse.operators.keywords import Keywords, tag_keyword
+from keyword_pulse.operators.keywords import Keywords, tag_keyword, with_first_keyword
 
 _BUCKET = "_bucket"
 _LONG_MIN = -(2**63)
@@ -141,12 +141,19 @@ def cumulative_counts(
     tagged = tag_keyword(posts.where(F.col(time_col).isNotNull()).select(time_col, "text"), kws)
     start = floor_time(F.col(time_col), interval).alias("window_start")
     per_interval = tagged.groupBy(start).agg(*[F.count_if(F.col("keyword") == k).alias(c) for k, c in cols])
-    step = F.expr(f"INTERVAL {interval_micros(interval)} MICROSECONDS")
-    calendar = per_interval.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", step)).alias("window_start")
-    )
-    filled = calendar.join(per_interval, "window_start", "left").select(
-        "window_start", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for _, c in cols]
+    # Fill the gaps up to the next interval with rows; one row per interval,
+    # so this table is as small as the time span, whatever the feed volume.
+    step = interval_micros(interval)
+    nxt = F.lead("window_start").over(Window.orderBy("window_start"))
+    spans = per_interval.withColumn("_next", nxt)
+    last = F.coalesce(F.col("_next") - F.expr(f"INTERVAL {step} MICROSECONDS"), F.col("window_start"))
+    filled = spans.select(
+        F.explode(F.sequence("window_start", last, F.expr(f"INTERVAL {step} MICROSECONDS"))).alias("_slot"),
+        "window_start",
+        *[F.col(c) for _, c in cols],
+    ).select(
+        F.col("_slot").alias("window_start"),
+        *[F.when(F.col("_slot") == F.col("window_start"), F.col(c)).otherwise(F.lit(0)).alias(c) for _, c in cols],
     )
     running = running_sums(
         filled, [], time_bucket(F.col("window_start"), "1 day"), ["window_start"], {c: F.col(c) for _, c in cols}
@@ -169,10 +176,8 @@ def batch_snapshots(
     """
     kws = list(as_keyword_list(keywords))
     cols = _per_keyword_columns(kws)
-    df = posts.select(
-        floor_time(F.col(time_col), interval).alias("batch_start"),
-        first_keyword(lowered("text"), kws).alias("keyword"),
-    ).where(F.col("batch_start").isNotNull())
+    timed = posts.where(F.col(time_col).isNotNull()).select(time_col, "text")
+    df = with_first_keyword(timed, kws).select(floor_time(F.col(time_col), interval).alias("batch_start"), "keyword")
     per_batch = df.groupBy("batch_start").agg(*[F.count_if(F.col("keyword") == k).alias(c) for k, c in cols])
     running = running_sums(
         per_batch, [], time_bucket(F.col("batch_start"), "1 hour"), ["batch_start"], {c: F.col(c) for _, c in cols}
