@@ -107,3 +107,32 @@ def test_tracking_job_state_has_every_keyword(spark, scratch_dir):
     assert state == {"spark": (2, 1, 0), "storm": (2, 0, 2), "big data": (1, 1, 0), "flink": (0, 0, 0)}
     lines = {r["line"] for r in jobs.read_tracking_lines(spark, out).collect()}
     assert {"spark references: 2", "Rating of storm: pos 0, neg 2", "Keywords were not found in the tweet: nothing"} <= lines
+
+
+def test_cumulative_snapshots_after_each_batch(spark, scratch_dir):
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for i in range(3):
+        _land(spark, landing, i)
+    _run(jobs.start_cumulative_snapshots(_stream(spark, landing), out, ck, KW, trigger=NOW))
+    snaps = {}
+    for r in jobs.read_cumulative_snapshots(spark, out).collect():
+        snaps.setdefault(r["batch_id"], {})[r["keyword"]] = r["mentions"]
+    assert [snaps[b] for b in sorted(snaps)] == [
+        {"spark": 1, "storm": 1},
+        {"spark": 2, "storm": 1},
+        {"spark": 2, "storm": 2, "big data": 1},
+    ]
+
+
+def test_group_posts_stream_emits_closed_intervals(spark, scratch_dir):
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    _land(spark, landing, 0)
+    _land(spark, landing, 1)
+    # A made-up post an hour later moves the watermark past the first posts.
+    late = spark.createDataFrame([(9, "2026-03-01 01:00:00", "spark again")], "post_id long, ts string, text string").select(
+        "post_id", F.to_timestamp("ts").alias("created_at"), F.to_timestamp("ts").alias("received_at"), "text"
+    )
+    write_json_lines(late, f"{landing}/batch-009")
+    _run(jobs.start_group_posts(_stream(spark, landing), out, ck, KW, watermark="1 minute", trigger=NOW))
+    got = sorted((r["window_start"].second, r["keyword"], tuple(r["texts"])) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "spark", ("spark is great",)), (1, "storm", ("storm is awful",)), (3, "spark", ("storm vs spark",))]
