@@ -11,6 +11,7 @@ the default processes a micro-batch every second.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyword_pulse.functions import report_lines as lines
-from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
+from keyword_pulse.functions.keywords import KeywordList, KeywordWarning, as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators.keywords import Keywords, keyword_frame, sample_posts, tag_keyword, track_filter, unmatched_posts
@@ -94,8 +95,12 @@ def start_aggregate(
             snap = fill(batch) if fill else batch
             VersionedTable(spark, f"{out}/table", snap.schema).write(snap, batch_id)
         else:
-            _overwrite(batch, f"{out}/changes/batch_id={batch_id}")
-            VersionedTable(spark, f"{out}/table", schema).upsert(batch, key, batch_id)
+            table = VersionedTable(spark, f"{out}/table", schema)
+            # Spark emits every key that received input; keep only rows whose
+            # values differ from the published version.
+            changed = batch.join(table.latest(before=batch_id), list(batch.columns), "left_anti")
+            _overwrite(changed, f"{out}/changes/batch_id={batch_id}")
+            table.upsert(changed, key, batch_id)
 
     writer = aggregated.writeStream.outputMode(mode).foreachBatch(_with_persisted(publish))
     return _start(writer, checkpoint, trigger, name)
@@ -551,6 +556,8 @@ def start_multi_list_tracking(
             trigger=trigger, name=None,
         )
         started.append((t.list_id, q))
+    for m in messages:
+        warnings.warn(m, KeywordWarning, stacklevel=2)
     return started, messages
 
 

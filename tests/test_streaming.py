@@ -61,6 +61,18 @@ def test_report_survives_restart(spark, scratch_dir, mode):
         assert [(r["keyword"], r["mentions"]) for r in changes] == [("spark", 2)]
 
 
+def test_rating_publishes_only_changed_tallies(spark, scratch_dir):
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for i in range(3):
+        _land(spark, landing, i)
+    _run(jobs.start_keyword_rating(_stream(spark, landing), out, ck, KW, trigger=NOW))
+    changes = spark.read.parquet(f"{out}/changes")
+    # The second micro-batch holds one neutral spark post: no tally changes.
+    assert changes.where("batch_id = 1").count() == 0
+    final = {r["keyword"]: (r["positive"], r["negative"]) for r in jobs.read_table_version(spark, out, jobs.RATING_SCHEMA).collect()}
+    assert final == {"spark": (1, 0), "storm": (0, 2), "big data": (1, 0)}
+
+
 def test_checkpoint_refuses_other_keywords(spark, scratch_dir):
     landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, landing, 0)
