@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators.keywords import tag_keyword
-from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, first_keyword, sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, first_keyword, sentiment
 from keyword_pulse.sources.posts import read_table
 
 # Keywords tracked in documents, in list order.

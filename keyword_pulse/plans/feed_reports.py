@@ -11,7 +11,7 @@ from keyword_pulse.functions.lexicon import DEFAULT_LEXICON
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators import keywords as kw
 from keyword_pulse.operators import sentiment as sent
-from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, RATED_FEED, first_keyword, floor_seconds, quote, sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, RATED_FEED, first_keyword, floor_seconds, quote, sentiment
 from keyword_pulse.sources.posts import read_table
 
 FEED = "feed_posts"

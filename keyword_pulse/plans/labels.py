@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyword_pulse.operators import labels
-from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, sentiment
+from keyword_pulse.plans.sql import lower_sql, sentiment
 from keyword_pulse.sources.posts import read_table
 
 CONSENSUS_SQL = """

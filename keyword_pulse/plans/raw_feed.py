@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.functions.text import utc_date
 from keyword_pulse.operators import aggregates as agg
-from keyword_pulse.plans.sql import LOWER_TEXT, lower_sql, first_keyword, sentiment
+from keyword_pulse.plans.sql import LOWER_TEXT, first_keyword, sentiment
 from keyword_pulse.session import work_dir
 from keyword_pulse.sinks.writers import read_table as read_written
 from keyword_pulse.sinks.writers import write_table
