@@ -13,7 +13,15 @@ from keyword_pulse.sources.posts import JSON_TIMESTAMP_FORMAT
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
-    """Overwrite a Parquet table; with ``dynamic`` only the partitions written are replaced."""
+    """Overwrite a Parquet table; with ``dynamic`` only the partitions written are replaced.
+
+    Partitioned tables are rebalanced on their partition columns first: rows
+    of one folder go to few tasks (not one file per task and folder), and
+    adaptive execution splits a folder that holds a large share of the rows
+    over several tasks instead of one.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

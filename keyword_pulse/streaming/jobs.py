@@ -192,9 +192,9 @@ def start_routes(
     tagged = tag_keyword(posts.select("post_id", "text"), kws)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("keyword", "batch_id").parquet(out)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "keyword").write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("keyword", "batch_id").parquet(out)
 
     return _start(tagged.writeStream.foreachBatch(append), checkpoint, trigger, None)
 
@@ -511,9 +511,11 @@ def start_tracking_job(
                 "post_id", "received_at", F.lit("unmatched").alias("kind"), lines.unmatched_line(F.col("text")).alias("line")
             )
             per_post = per_post.unionByName(un)
-            totals.select("post_id", "text", "keyword", F.lit(batch_id).cast("long").alias("batch_id")).write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("keyword", "batch_id").parquet(f"{out}/routes")
+            totals.select("post_id", "text", "keyword", F.lit(batch_id).cast("long").alias("batch_id")).hint(
+                "rebalance", "keyword"
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("keyword", "batch_id").parquet(
+                f"{out}/routes"
+            )
         _overwrite(per_post, f"{out}/lines/batch_id={batch_id}")
         state.write(new_state, batch_id)
 
