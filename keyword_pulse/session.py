@@ -81,3 +81,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders they made in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

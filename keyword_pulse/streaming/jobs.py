@@ -86,16 +86,18 @@ def start_aggregate(
     """
     if mode not in ("update", "complete"):
         raise ValueError("mode must be 'update' or 'complete'")
-    schema = aggregated.schema if fill is None else None
     key = list(key)
+    spark = aggregated.sparkSession
+    schema = aggregated.schema
+    if fill is not None:
+        schema = fill(spark.createDataFrame([], aggregated.schema)).schema
+    table = VersionedTable(spark, f"{out}/table", schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if mode == "complete":
             snap = fill(batch) if fill else batch
-            VersionedTable(spark, f"{out}/table", snap.schema).write(snap, batch_id)
+            table.write(snap, batch_id)
         else:
-            table = VersionedTable(spark, f"{out}/table", schema)
             # Spark emits every key that received input; keep only rows whose
             # values differ from the published version.
             changed = batch.join(table.latest(before=batch_id), list(batch.columns), "left_anti")
@@ -264,8 +266,10 @@ def start_cumulative_snapshots(
     kws = as_keyword_list(keywords)
     counts = tag_keyword(posts.select("text"), kws).groupBy("keyword").agg(F.count(F.lit(1)).alias("mentions"))
 
+    snapshots = VersionedTable(posts.sparkSession, f"{out}/snapshots", COUNTS_SCHEMA, retain=None)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(batch.sparkSession, f"{out}/snapshots", COUNTS_SCHEMA).write(batch, batch_id)
+        snapshots.write(batch, batch_id)
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger, None)
 
@@ -405,8 +409,9 @@ def start_running(
     spark = posts.sparkSession
     check_checkpoint(spark, checkpoint, fingerprint(f"running_{measure}", kws, lexicon, initial=initial))
 
+    state = VersionedTable(spark, f"{out}/state", STATE_SCHEMA)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        state = VersionedTable(batch.sparkSession, f"{out}/state", STATE_SCHEMA)
         totals, new_state, _ = _running_step(batch, batch_id, kws, lexicon, state, bucket=bucket, seed_all=False)
         if measure == "counts":
             rows = totals.select("post_id", "received_at", "keyword", (F.col("mentions") + F.lit(initial)).alias("mentions"))
@@ -481,8 +486,9 @@ def start_tracking_job(
     elif track:
         posts = track_filter(posts, kws)
 
+    state = VersionedTable(spark, f"{out}/state", STATE_SCHEMA)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        state = VersionedTable(batch.sparkSession, f"{out}/state", STATE_SCHEMA)
         totals, new_state, _ = _running_step(
             batch, batch_id, kws, lexicon, state, bucket=bucket, seed_all=(style == "per_post")
         )

@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyword_pulse.session import list_dirs, path_exists
+from keyword_pulse.session import delete_path, list_dirs, path_exists
 
 _PREFIX = "batch_id="
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    """``retain`` bounds how many versions written by this object are kept;
+    older ones it wrote itself are deleted.  A replayed micro-batch needs only
+    the version before it, so a handful is enough; versions left by an
+    earlier run are never touched.  ``retain=None`` keeps every version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, retain: int | None = 10):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.retain = retain
+        self._written: list[int] = []
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/{_PREFIX}{batch_id}"
@@ -35,6 +43,12 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        if self.retain is not None:
+            self._written.sort()
+            while len(self._written) > self.retain:
+                delete_path(self.spark, self.path(self._written.pop(0)))
 
     def read(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path(batch_id))

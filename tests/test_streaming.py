@@ -148,3 +148,16 @@ def test_group_posts_stream_emits_closed_intervals(spark, scratch_dir):
     _run(jobs.start_group_posts(_stream(spark, landing), out, ck, KW, watermark="1 minute", trigger=NOW))
     got = sorted((r["window_start"].second, r["keyword"], tuple(r["texts"])) for r in spark.read.parquet(out).collect())
     assert got == [(0, "spark", ("spark is great",)), (1, "storm", ("storm is awful",)), (3, "spark", ("storm vs spark",))]
+
+
+def test_versioned_table_keeps_recent_versions(spark, scratch_dir):
+    from keyword_pulse.streaming.versioned import VersionedTable
+
+    schema = spark.createDataFrame([], "keyword string, mentions long").schema
+    table = VersionedTable(spark, f"{scratch_dir}/t", schema, retain=3)
+    for b in range(8):
+        table.write(spark.createDataFrame([("spark", b)], schema), b)
+    assert table.versions() == [5, 6, 7]
+    assert table.latest(before=7).collect()[0]["mentions"] == 6
+    table.upsert(spark.createDataFrame([("storm", 1)], schema), ["keyword"], 8)
+    assert sorted(tuple(r) for r in table.latest().collect()) == [("spark", 7), ("storm", 1)]
