@@ -57,10 +57,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     A table of many files already has more splits than slots and is returned
     unchanged, so large inputs pay no extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the planned scan (remote clients) skip this.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def read_posts(
