@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.functions.text import contains_any, has_line_break
 
-# Default positive stems, in the order of the original rating mask.
+# Default positive stems (literal substrings of the lowered text).
 DEFAULT_POSITIVE_STEMS: tuple[str, ...] = (
     "good", "great", "awesome", "cool", "honor", "right", "respect",
     "benefi", "adept", "expert", "safe", "positive",
 )
-# Default negative stems, in the order of the original rating mask.
+# Default negative stems (literal substrings of the lowered text).
 DEFAULT_NEGATIVE_STEMS: tuple[str, ...] = (
     "bad", "terrible", "awful", "fear", "negat", "rubber", "poor",
     "unfavo", "unsuit", "horri", "uncomfort", "unfit", "harm", "evil",
