@@ -79,24 +79,19 @@ def load_tracking_lists(keyword_lists: DataFrame) -> list[TrackingList]:
 def load_lexicons(sentiment_stems: DataFrame) -> list[tuple[int, Lexicon]]:
     """Each lexicon of a ``lexicon_id, lexicon_name, polarity, stem`` table.
 
-    Null and empty stems are ignored and repeats change nothing; the stem
-    order is made canonical so the same table always gives the same lexicon.
+    Null and empty stems are ignored and repeats change nothing; stems are
+    put in a fixed order so the same table always gives the same lexicon.
+    A lexicon whose stems are all null still exists, matching nothing.
     """
-    rows = (
-        sentiment_stems.where(F.col("stem").isNotNull() & (F.col("stem") != ""))
-        .groupBy("lexicon_id", "polarity")
-        .agg(F.min("lexicon_name").alias("name"), F.array_sort(F.collect_set("stem")).alias("stems"))
-        .collect()
-    )
+    rows = sentiment_stems.select("lexicon_id", "lexicon_name", "polarity", "stem").collect()
     names: dict[int, str] = {}
-    stems: dict[tuple[int, str], list[str]] = {}
+    stems: dict[tuple[int, str], set[str]] = {}
     for r in rows:
-        names[r["lexicon_id"]] = r["name"]
-        stems[(r["lexicon_id"], r["polarity"])] = list(r["stems"])
-    # Lexicons whose stems are all null still exist, with nothing to match.
-    for r in sentiment_stems.select("lexicon_id", "lexicon_name").distinct().collect():
-        names.setdefault(r["lexicon_id"], r["lexicon_name"])
+        lid = r["lexicon_id"]
+        names[lid] = min(names.get(lid, r["lexicon_name"]), r["lexicon_name"])
+        if r["stem"]:
+            stems.setdefault((lid, r["polarity"]), set()).add(r["stem"])
     return [
-        (lid, Lexicon.of(stems.get((lid, "positive"), []), stems.get((lid, "negative"), []), names[lid]))
+        (lid, Lexicon.of(sorted(stems.get((lid, "positive"), ())), sorted(stems.get((lid, "negative"), ())), names[lid]))
         for lid in sorted(names)
     ]
