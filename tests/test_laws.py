@@ -116,3 +116,20 @@ def test_running_numbers_have_no_gaps(spark, tables, job):
     offset = 1 if col == "score" else 0
     for r in stats.collect():
         assert (r["lo"], r["hi"], r["d"]) == (1 + offset, r["n"] + offset, r["n"])
+
+
+def test_intervals_do_not_depend_on_session_time_zone(spark, tables):
+    def run():
+        return (
+            _rows(feed_reports.hourly_keyword_report(spark, tables)),
+            _rows(histories.cumulative_counts(spark, tables)),
+            _rows(running.batch_snapshots(_feed(spark, "sf0.01"), KW)),
+        )
+
+    in_utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
