@@ -52,7 +52,7 @@ FROM hits GROUP BY list_id, keyword
 """
 
 
-def tracking_lists(spark: SparkSession, tables_dir: str) -> list[tuple[int, KeywordList]]:
+def _tracking_lists(spark: SparkSession, tables_dir: str) -> list[tuple[int, KeywordList]]:
     """The ``ok`` lists with at least one keyword."""
     lists = config.load_tracking_lists(read_table(spark, tables_dir, "keyword_lists"))
     return [(t.list_id, t.keywords) for t in lists if t.status == config.OK and len(t.keywords) > 0]
@@ -61,23 +61,23 @@ def tracking_lists(spark: SparkSession, tables_dir: str) -> list[tuple[int, Keyw
 def multi_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report once per valid keyword list, in one pass of the feed."""
     posts = read_table(spark, tables_dir, "feed_posts", ["text"], spread=True)
-    return agg.multi_list_report(posts, tracking_lists(spark, tables_dir))
+    return agg.multi_list_report(posts, _tracking_lists(spark, tables_dir))
 
 
-def lexicons(spark: SparkSession, tables_dir: str):
+def _lexicons(spark: SparkSession, tables_dir: str):
     return config.load_lexicons(read_table(spark, tables_dir, "sentiment_stems"))
 
 
 def custom_lexicon_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report rated by each user-supplied lexicon."""
     posts = read_table(spark, tables_dir, "feed_posts", ["text"], spread=True)
-    return agg.custom_lexicon_report(posts, lexicons(spark, tables_dir), KeywordList.default())
+    return agg.custom_lexicon_report(posts, _lexicons(spark, tables_dir), KeywordList.default())
 
 
 def classify_custom_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post rated by every user-supplied lexicon."""
     posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"], spread=True)
-    return classify_custom(posts, lexicons(spark, tables_dir))
+    return classify_custom(posts, _lexicons(spark, tables_dir))
 
 
 # Lexicons in SQL: literal stems, nulls and empties ignored.
