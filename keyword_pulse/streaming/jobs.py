@@ -40,11 +40,33 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(
+    writer, checkpoint: str, trigger: dict | None, name: str | None, *, spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its number of state partitions.
+
+    A query keeps the shuffle-partition count it first ran with for the
+    life of its checkpoint, and an all-time aggregate keyed by keyword holds
+    only one state row per keyword, so it is started with a count sized to
+    the keyword list instead of the session default.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if spark is None or state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _keyword_state_partitions(kws: KeywordList) -> int:
+    return max(1, min(len(kws), 16))
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -77,6 +99,7 @@ def start_aggregate(
     fill: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish a streaming aggregation into a versioned table under ``out``.
 
@@ -105,7 +128,7 @@ def start_aggregate(
             table.upsert(changed, key, batch_id)
 
     writer = aggregated.writeStream.outputMode(mode).foreachBatch(_with_persisted(publish))
-    return _start(writer, checkpoint, trigger, name)
+    return _start(writer, checkpoint, trigger, name, spark=spark, state_partitions=state_partitions)
 
 
 def read_table_version(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
@@ -133,7 +156,10 @@ def start_keyword_report(
     kws = as_keyword_list(keywords)
     check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_report", kws, lexicon, multiline=multiline))
     report = agg.keyword_report(posts, kws, lexicon, multiline=multiline)
-    return start_aggregate(report, ["keyword"], out, checkpoint, mode=mode, trigger=trigger, name=name)
+    return start_aggregate(
+        report, ["keyword"], out, checkpoint, mode=mode, trigger=trigger, name=name,
+        state_partitions=_keyword_state_partitions(kws),
+    )
 
 
 def read_keyword_report(spark: SparkSession, out: str) -> DataFrame:
@@ -154,7 +180,10 @@ def start_keyword_counts(
             "keyword", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions")
         )
 
-    return start_aggregate(counts, ["keyword"], out, checkpoint, mode="complete", fill=fill, trigger=trigger)
+    return start_aggregate(
+        counts, ["keyword"], out, checkpoint, mode="complete", fill=fill, trigger=trigger,
+        state_partitions=_keyword_state_partitions(kws),
+    )
 
 
 COUNTS_SCHEMA = T.StructType([T.StructField("keyword", T.StringType()), T.StructField("mentions", T.LongType())])
@@ -176,7 +205,10 @@ def start_keyword_rating(
     kws = as_keyword_list(keywords)
     check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_rating", kws, lexicon))
     rating = agg.keyword_rating(posts, kws, lexicon)
-    return start_aggregate(rating, ["keyword"], out, checkpoint, mode="update", trigger=trigger)
+    return start_aggregate(
+        rating, ["keyword"], out, checkpoint, mode="update", trigger=trigger,
+        state_partitions=_keyword_state_partitions(kws),
+    )
 
 
 # ---------------------------------------------------------------- appended outputs
@@ -271,7 +303,10 @@ def start_cumulative_snapshots(
     def publish(batch: DataFrame, batch_id: int) -> None:
         snapshots.write(batch, batch_id)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger, None)
+    return _start(
+        counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger, None,
+        spark=posts.sparkSession, state_partitions=_keyword_state_partitions(kws),
+    )
 
 
 def read_cumulative_snapshots(spark: SparkSession, out: str) -> DataFrame:
@@ -617,7 +652,10 @@ def start_follow_report(
             "keyword", "mentions", (F.col("mentions") + 1).alias("score"), "positive", "negative"
         ).select(*[F.col(c).cast("bigint" if c != "keyword" else "string") for c in agg.REPORT_COLUMNS])
 
-    return start_aggregate(live, ["keyword"], out, checkpoint, mode="complete", fill=combine, trigger=trigger)
+    return start_aggregate(
+        live, ["keyword"], out, checkpoint, mode="complete", fill=combine, trigger=trigger,
+        state_partitions=_keyword_state_partitions(kws),
+    )
 
 
 def read_follow_report(spark: SparkSession, out: str) -> DataFrame:

@@ -77,6 +77,9 @@ def test_checkpoint_refuses_other_keywords(spark, scratch_dir):
     landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, landing, 0)
     _run(jobs.start_keyword_report(_stream(spark, landing), out, ck, KW, trigger=NOW))
+    # State is sized to the keyword list, not to the session's shuffle partitions.
+    with open(f"{ck}/offsets/0") as f:
+        assert '"spark.sql.shuffle.partitions":"4"' in f.read()
     with pytest.raises(ValueError):
         jobs.start_keyword_report(_stream(spark, landing), out, ck, KeywordList.of(["storm", "spark"]), trigger=NOW)
 
