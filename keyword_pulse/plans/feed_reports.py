@@ -60,6 +60,7 @@ FROM k LEFT JOIN r ON r.keyword = k.keyword GROUP BY k.keyword
 
 
 def keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mention count of every default keyword, zero for keywords never seen."""
     return agg.keyword_counts(_feed(spark, tables_dir, "text"), KeywordList.default())
 
 
@@ -70,6 +71,7 @@ SELECT keyword, count(*) + 1 AS score FROM r WHERE keyword IS NOT NULL GROUP BY
 
 
 def keyword_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded score per seen keyword: n tagged posts score n + 1."""
     return agg.keyword_score(_feed(spark, tables_dir, "text"), KeywordList.default())
 
 
@@ -82,6 +84,7 @@ FROM r WHERE keyword IS NOT NULL GROUP BY keyword
 
 
 def keyword_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative tallies per seen keyword."""
     return agg.keyword_rating(_feed(spark, tables_dir, "text"), KeywordList.default())
 
 
@@ -122,6 +125,7 @@ FROM r WHERE keyword IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
 
 
 def hourly_keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions and tallies per keyword and UTC hour of posting time."""
     return agg.interval_keyword_report(_feed(spark, tables_dir, "created_at", "text"), KeywordList.default())
 
 
@@ -135,6 +139,7 @@ FROM s LEFT JOIN r ON r.sentiment = s.sentiment GROUP BY s.sentiment
 
 
 def sentiment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per sentiment over the whole feed, with how many hold a line break."""
     return agg.sentiment_totals(_feed(spark, tables_dir, "text"))
 
 
@@ -149,6 +154,7 @@ FROM r
 
 
 def match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post accounted for: tagged, unmatched or without text, and distinct posts."""
     return agg.match_coverage(_feed(spark, tables_dir, "post_id", "text"), KeywordList.default())
 
 
@@ -161,6 +167,7 @@ SELECT post_id, created_at, received_at, t AS text, keyword FROM r WHERE keyword
 
 
 def tag_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post that contains a keyword, with its lowered text and first keyword."""
     posts = _feed(spark, tables_dir, "post_id", "created_at", "received_at", "text")
     return kw.tag_keyword(posts, KeywordList.default())
 
@@ -169,6 +176,7 @@ NORMALIZE_TEXT_SQL = f"SELECT post_id, {LOWER_TEXT} AS text FROM feed_posts"
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with its text lowered and nothing else changed."""
     return kw.normalize_text(_feed(spark, tables_dir, "post_id", "text"))
 
 
@@ -179,6 +187,7 @@ SELECT post_id, t AS text FROM r WHERE text IS NOT NULL AND keyword IS NULL
 
 
 def unmatched_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts with text that contain none of the keywords."""
     return kw.unmatched_posts(_feed(spark, tables_dir, "post_id", "text"), KeywordList.default())
 
 
@@ -198,6 +207,7 @@ CLASSIFY_SENTIMENT_SQL = f"SELECT post_id, {LOWER_TEXT} AS text, {sentiment(LOWE
 
 
 def classify_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post rated by the default lexicon (line breaks make it neutral)."""
     return _classify(_feed(spark, tables_dir, "post_id", "text"), False)
 
 
@@ -207,6 +217,7 @@ CLASSIFY_SENTIMENT_MULTILINE_SQL = (
 
 
 def classify_sentiment_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post rated by the default lexicon, multi-line texts included."""
     return _classify(_feed(spark, tables_dir, "post_id", "text"), True)
 
 
@@ -252,6 +263,7 @@ WHERE text IS NOT NULL AND (
 
 
 def track_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts about any keyword: every term of some keyword present, in any order."""
     return kw.track_filter(_feed(spark, tables_dir, "post_id", "received_at", "text"), KeywordList.default())
 
 

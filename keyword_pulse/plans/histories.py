@@ -91,6 +91,7 @@ SELECT batch_start, keyword, CAST(mentions AS BIGINT) AS mentions FROM c WHERE m
 
 
 def batch_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of every seen keyword after each one-second arrival batch."""
     return running.batch_snapshots(_feed(spark, tables_dir), KeywordList.default())
 
 
