@@ -100,12 +100,14 @@ def start_aggregate(
     trigger: dict | None = None,
     name: str | None = None,
     state_partitions: int | None = None,
+    echo: bool = False,
 ) -> StreamingQuery:
     """Publish a streaming aggregation into a versioned table under ``out``.
 
     ``update``: each micro-batch's changed rows go to ``changes/`` and are
     upserted by ``key`` into ``table/``.  ``complete``: every micro-batch
     writes the whole result (after ``fill``) as the new version of ``table/``.
+    With ``echo`` the published rows are also shown on the console.
     """
     if mode not in ("update", "complete"):
         raise ValueError("mode must be 'update' or 'complete'")
@@ -118,14 +120,17 @@ def start_aggregate(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if mode == "complete":
-            snap = fill(batch) if fill else batch
-            table.write(snap, batch_id)
+            published = fill(batch) if fill else batch
+            table.write(published, batch_id)
         else:
             # Spark emits every key that received input; keep only rows whose
             # values differ from the published version.
-            changed = batch.join(table.latest(before=batch_id), list(batch.columns), "left_anti")
-            _overwrite(changed, f"{out}/changes/batch_id={batch_id}")
-            table.upsert(changed, key, batch_id)
+            published = batch.join(table.latest(before=batch_id), list(batch.columns), "left_anti")
+            _overwrite(published, f"{out}/changes/batch_id={batch_id}")
+            table.upsert(published, key, batch_id)
+        if echo:
+            print(f"-- micro-batch {batch_id}")
+            published.show(truncate=False)
 
     writer = aggregated.writeStream.outputMode(mode).foreachBatch(_with_persisted(publish))
     return _start(writer, checkpoint, trigger, name, spark=spark, state_partitions=state_partitions)
@@ -147,6 +152,7 @@ def start_keyword_report(
     multiline: bool = False,
     trigger: dict | None = None,
     name: str | None = None,
+    echo: bool = False,
 ) -> StreamingQuery:
     """All-time ``keyword, mentions, score, positive, negative`` on a stream.
 
@@ -158,7 +164,7 @@ def start_keyword_report(
     report = agg.keyword_report(posts, kws, lexicon, multiline=multiline)
     return start_aggregate(
         report, ["keyword"], out, checkpoint, mode=mode, trigger=trigger, name=name,
-        state_partitions=_keyword_state_partitions(kws),
+        state_partitions=_keyword_state_partitions(kws), echo=echo,
     )
 
 
