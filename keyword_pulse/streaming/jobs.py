@@ -434,6 +434,7 @@ def start_running(
     measure: str = "counts",
     initial: int = 0,
     bucket: str = "1 minute",
+    method: str = "micro_batch",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-post running totals appended per micro-batch.
@@ -441,14 +442,25 @@ def start_running(
     ``measure="counts"``: ``post_id, received_at, keyword, mentions`` for
     every tagged post (``initial`` added).  ``measure="rating"``: ``post_id,
     received_at, keyword, positive, negative`` for every rated post.  Within
-    a keyword, posts are numbered by micro-batch, then arrival time, then id;
-    per-keyword totals are kept in ``state/`` across micro-batches.
+    a keyword, posts are numbered by micro-batch, then arrival time, then id.
+
+    ``method="micro_batch"`` numbers each micro-batch with the distributed
+    two-phase running sum and keeps per-keyword totals in ``state/``, so a
+    keyword that holds most posts is still spread over many tasks.
+    ``method="state_store"`` keeps the totals in Spark's state store and
+    numbers each keyword's posts of a micro-batch in one pandas group; it
+    needs no side table but puts a keyword's whole micro-batch in one task,
+    so it suits feeds without a dominant keyword.
     """
     if measure not in ("counts", "rating"):
         raise ValueError("measure must be 'counts' or 'rating'")
+    if method not in ("micro_batch", "state_store"):
+        raise ValueError("method must be 'micro_batch' or 'state_store'")
     kws = as_keyword_list(keywords)
     spark = posts.sparkSession
-    check_checkpoint(spark, checkpoint, fingerprint(f"running_{measure}", kws, lexicon, initial=initial))
+    check_checkpoint(spark, checkpoint, fingerprint(f"running_{measure}:{method}", kws, lexicon, initial=initial))
+    if method == "state_store":
+        return _start_running_in_state_store(posts, out, checkpoint, kws, lexicon, measure, initial, trigger)
 
     state = VersionedTable(spark, f"{out}/state", STATE_SCHEMA)
 
@@ -466,6 +478,64 @@ def start_running(
     return _start(posts.writeStream.foreachBatch(_with_persisted(step)), checkpoint, trigger, None)
 
 
+_NUMBERED = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("keyword", T.StringType()),
+        T.StructField("sentiment", T.StringType()),
+        T.StructField("mentions", T.LongType()),
+        T.StructField("positive", T.LongType()),
+        T.StructField("negative", T.LongType()),
+    ]
+)
+_TOTALS = T.StructType([T.StructField(c, T.LongType()) for c in ("mentions", "positive", "negative")])
+
+
+def _number_keyword_posts(key, batches, state):
+    """One keyword's posts of one micro-batch, numbered after the kept totals."""
+    import pandas as pd
+
+    frames = list(batches)
+    pdf = pd.concat(frames, ignore_index=True) if frames else None
+    if pdf is None or pdf.empty:
+        return
+    mentions, positive, negative = state.get if state.exists else (0, 0, 0)
+    pdf = pdf.sort_values(["received_at", "post_id"], kind="stable").reset_index(drop=True)
+    pdf["mentions"] = mentions + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
+    pdf["positive"] = positive + (pdf["sentiment"] == POSITIVE).cumsum().to_numpy()
+    pdf["negative"] = negative + (pdf["sentiment"] == NEGATIVE).cumsum().to_numpy()
+    last = pdf.iloc[-1]
+    state.update((int(last["mentions"]), int(last["positive"]), int(last["negative"])))
+    yield pdf[[f.name for f in _NUMBERED.fields]]
+
+
+def _start_running_in_state_store(
+    posts: DataFrame, out: str, checkpoint: str, kws: KeywordList, lexicon: Lexicon, measure: str, initial: int,
+    trigger: dict | None,
+) -> StreamingQuery:
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rated = agg.rated_posts(posts.select("post_id", "received_at", "text"), kws, lexicon).select(
+        "post_id", "received_at", "keyword", "sentiment"
+    )
+    numbered = rated.groupBy("keyword").applyInPandasWithState(
+        _number_keyword_posts, _NUMBERED, _TOTALS, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if measure == "counts":
+            rows = batch.select("post_id", "received_at", "keyword", (F.col("mentions") + F.lit(initial)).alias("mentions"))
+        else:
+            rows = batch.where(F.col("sentiment") != NEUTRAL).select(
+                "post_id", "received_at", "keyword", "positive", "negative"
+            )
+        _overwrite(rows, f"{out}/rows/batch_id={batch_id}")
+
+    writer = numbered.writeStream.outputMode("append").foreachBatch(append)
+    return _start(writer, checkpoint, trigger, None, spark=posts.sparkSession, state_partitions=_keyword_state_partitions(kws))
+
+
 def read_running(spark: SparkSession, out: str, measure: str = "counts") -> DataFrame:
     schema = RUNNING_COUNTS_SCHEMA if measure == "counts" else RUNNING_RATING_SCHEMA
     return spark.read.schema(schema).parquet(f"{out}/rows").drop("batch_id")

@@ -100,17 +100,20 @@ def test_replayed_micro_batch_adds_no_copy(spark, scratch_dir):
     assert again == first and len(first) == 5
 
 
-def test_running_counts_stream_equals_batch(spark, scratch_dir):
+@pytest.mark.parametrize("method", ["micro_batch", "state_store"])
+@pytest.mark.parametrize("measure", ["counts", "rating"])
+def test_running_stream_equals_batch(spark, scratch_dir, method, measure):
     landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, landing, 0)
     _land(spark, landing, 1)
-    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, trigger=NOW))
+    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, measure=measure, method=method, trigger=NOW))
     _land(spark, landing, 2)
-    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, trigger=NOW))
-    got = sorted(tuple(r) for r in jobs.read_running(spark, out).collect())
+    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, measure=measure, method=method, trigger=NOW))
+    got = sorted(tuple(r) for r in jobs.read_running(spark, out, measure).collect())
     batch = spark.read.schema(SCHEMA).json(f"{landing}/*/*.json")
-    want = sorted(tuple(r) for r in running.running_counts(batch, KW).collect())
-    assert got == want
+    op = running.running_counts if measure == "counts" else running.running_rating
+    want = sorted(tuple(r) for r in op(batch, KW).collect())
+    assert got == want and got
 
 
 def test_tracking_job_state_has_every_keyword(spark, scratch_dir):
