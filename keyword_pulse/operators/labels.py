@@ -48,14 +48,15 @@ def consensus_labels(post_labels: DataFrame) -> DataFrame:
 def labelled_posts(posts: DataFrame, post_labels: DataFrame) -> DataFrame:
     """``post_id, text, consensus`` for distinct posts with text and consensus.
 
-    Copies of a post are dropped before the join; the de-duplication's
-    partial step runs in each task, so a post delivered many times never
-    sends its copies to one join task.  Both sides are then partitioned by
-    ``post_id``.
+    The join comes first: when the consensus side is small, adaptive
+    execution broadcasts it and the posts are not shuffled at all; when it
+    is large, the sort-merge join's skew handling splits a post delivered
+    many times.  Copies are then dropped with a partial (per-task) step
+    before their shuffle.
     """
     consensus = consensus_labels(post_labels)
-    texts = posts.select("post_id", "text").where(F.col("text").isNotNull()).dropDuplicates(["post_id"])
-    return texts.join(consensus, "post_id")
+    texts = posts.select("post_id", "text").where(F.col("text").isNotNull())
+    return texts.join(consensus, "post_id").dropDuplicates(["post_id"])
 
 
 def lexicon_vs_labels(posts: DataFrame, post_labels: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
