@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,12 +143,17 @@ def ingest_landed_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     read back.
     """
     out = out_dir or work_dir(spark, "ingest_landed_feed")
-    parsed = rf.parse_feed_lines(_lines(spark, tables_dir), with_author=True)
-    posts = parsed.where(rf.is_post()).select(
-        "line_id", "post_id", "ts", "text", "user_id", "lang", utc_date(F.col("ts")).alias("post_day")
-    )
-    write_table(posts, f"{out}/posts", partition_by=["post_day"], dynamic=True)
-    write_table(rf.quarantine_bad_lines(parsed), f"{out}/quarantine")
-    write_table(rf.feed_notice_counts(parsed), f"{out}/notice_counts")
+    # Three outputs come from one parse: keep the parsed lines for the three
+    # writes (blocks lost with an executor are recomputed from the lines).
+    parsed = rf.parse_feed_lines(_lines(spark, tables_dir), with_author=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        posts = parsed.where(rf.is_post()).select(
+            "line_id", "post_id", "ts", "text", "user_id", "lang", utc_date(F.col("ts")).alias("post_day")
+        )
+        write_table(posts, f"{out}/posts", partition_by=["post_day"], dynamic=True)
+        write_table(rf.quarantine_bad_lines(parsed), f"{out}/quarantine")
+        write_table(rf.feed_notice_counts(parsed), f"{out}/notice_counts")
+    finally:
+        parsed.unpersist()
     back = read_written(spark, f"{out}/posts", posts.schema)
     return back.select("line_id", "post_id", "ts", "text", "user_id", "lang")
