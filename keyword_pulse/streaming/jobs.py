@@ -357,7 +357,7 @@ def _running_step(
     seed_all: bool,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-post running totals of one micro-batch, continued from the state
-    before it.  Returns (tagged rows with totals, new state, rated flag col).
+    before it.  Returns (tagged rows with totals, new state, rated rows).
 
     Inside the micro-batch the numbering is distributed (per keyword and time
     bucket); the previous totals are one row per configured keyword.
