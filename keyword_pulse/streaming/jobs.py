@@ -21,9 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyword_pulse.functions import report_lines as lines
 from keyword_pulse.functions.keywords import KeywordList, KeywordWarning, as_keyword_list
-from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon
+from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon, sentiment
 from keyword_pulse.operators import aggregates as agg
-from keyword_pulse.operators.keywords import Keywords, keyword_frame, sample_posts, tag_keyword, track_filter, unmatched_posts
+from keyword_pulse.operators.keywords import (
+    Keywords,
+    keyword_frame,
+    sample_posts,
+    tag_keyword,
+    track_filter,
+    unmatched_posts,
+    with_computed,
+    with_first_keyword,
+)
 from keyword_pulse.operators.running import running_sums, time_bucket
 from keyword_pulse.sources.config import OK, TrackingList
 from keyword_pulse.streaming.guard import check_checkpoint, fingerprint
@@ -357,12 +366,16 @@ def _running_step(
     seed_all: bool,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-post running totals of one micro-batch, continued from the state
-    before it.  Returns (tagged rows with totals, new state, rated rows).
+    before it.  Returns (tagged rows with totals, new state, unmatched rows).
 
     Inside the micro-batch the numbering is distributed (per keyword and time
     bucket); the previous totals are one row per configured keyword.
     """
-    rated = agg.rated_posts(batch.select("post_id", "received_at", "text"), kws, lexicon)
+    # Every row lowered and searched once; tagged rows are rated, the rest
+    # are the unmatched posts.
+    searched = with_first_keyword(batch.select("post_id", "received_at", "text"), kws)
+    tagged = searched.where(F.col("keyword").isNotNull())
+    rated = with_computed(tagged, sentiment=sentiment(F.col("text"), lexicon))
     s = F.col("sentiment")
     runs = running_sums(
         rated,
@@ -400,7 +413,8 @@ def _running_step(
             for c in ("mentions", "positive", "negative")
         ],
     )
-    return totals, new_state, rated
+    unmatched = searched.where(F.col("text").isNotNull() & F.col("keyword").isNull()).drop("keyword")
+    return totals, new_state, unmatched
 
 
 RUNNING_COUNTS_SCHEMA = T.StructType(
@@ -600,7 +614,7 @@ def start_tracking_job(
     state = VersionedTable(spark, f"{out}/state", STATE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        totals, new_state, _ = _running_step(
+        totals, new_state, unmatched = _running_step(
             batch, batch_id, kws, lexicon, state, bucket=bucket, seed_all=(style == "per_post")
         )
         k = F.col("keyword")
@@ -624,7 +638,7 @@ def start_tracking_job(
             ),
         ).where(F.col("line").isNotNull())
         if style == "per_post":
-            un = unmatched_posts(batch.select("post_id", "received_at", "text"), kws).select(
+            un = unmatched.select(
                 "post_id", "received_at", F.lit("unmatched").alias("kind"), lines.unmatched_line(F.col("text")).alias("line")
             )
             per_post = per_post.unionByName(un)
