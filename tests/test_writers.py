@@ -54,3 +54,21 @@ def test_write_report_twice_keeps_one_row_per_keyword(spark, tables, scratch_dir
     outputs.write_report(spark, tables, f"{scratch_dir}/report")
     back = outputs.write_report(spark, tables, f"{scratch_dir}/report")
     assert back.count() == back.select("keyword").distinct().count() == back.agg(F.countDistinct("keyword")).first()[0]
+
+
+def test_batch_snapshot_job_writes_texts_snapshots_and_lines(spark, tables, scratch_dir):
+    from keyword_pulse.functions.keywords import KeywordList
+    from keyword_pulse.plans import histories
+
+    out = f"{scratch_dir}/snapshots"
+    snaps = histories.batch_snapshot_job(spark, tables, out)
+    posts = spark.read.parquet(os.path.join(tables, "feed_posts.parquet"))
+    tagged = tag_keyword(posts.where("received_at IS NOT NULL"), KeywordList.default()).count()
+    texts = spark.read.parquet(f"{out}/texts")
+    assert texts.select(F.sum(F.size("texts"))).first()[0] == tagged
+    lines = spark.read.parquet(f"{out}/lines")
+    assert lines.count() == snaps.count()
+    bad = lines.join(snaps, ["batch_start", "keyword"]).where(
+        F.col("line") != F.format_string("Score of %s: %d", F.col("keyword"), F.col("mentions"))
+    )
+    assert bad.count() == 0
