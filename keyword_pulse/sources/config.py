@@ -68,7 +68,7 @@ class TrackingList:
 def load_tracking_lists(keyword_lists: DataFrame) -> list[TrackingList]:
     """Validated lists, read on the driver (a configuration table)."""
     out = []
-    for r in validate_keyword_lists(keyword_lists).orderBy("list_id").collect():
+    for r in sorted(validate_keyword_lists(keyword_lists).collect(), key=lambda row: row["list_id"]):
         kws = KeywordList.of(r["keywords"], warn=False) if r["status"] == OK else None
         if r["status"] == EMPTY:
             kws = KeywordList(())
