@@ -104,7 +104,7 @@ def batch_snapshot_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     read back.  The snapshot table is the job's checkpointed state: later
     steps read it from storage instead of recomputing the lineage.
     """
-    out = out_dir or work_dir(spark, "batch_snapshot_job")
+    out = out_dir or work_dir(spark, "batch_snapshot_job", fresh=True)
     posts = _feed(spark, tables_dir)
     kws = KeywordList.default()
     texts = agg.group_posts(posts, kws, interval="1 second", time_col="received_at").withColumnRenamed(

@@ -21,7 +21,7 @@ SELECT post_id, created_at, received_at, t AS text, keyword, sentiment FROM r WH
 
 def rated_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tagged, rated posts stored partitioned by keyword and posting day."""
-    out = out_dir or work_dir(spark, "rated_posts")
+    out = out_dir or work_dir(spark, "rated_posts", fresh=True)
     posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "created_at", "received_at", "text"], spread=True)
     return writers.write_rated_posts(agg.rated_posts(posts, KeywordList.default()), out)
 
@@ -31,7 +31,7 @@ ROUTE_BY_KEYWORD_SQL = f"SELECT post_id, text, keyword FROM ({TAG_KEYWORD_SQL})"
 
 def route_by_keyword(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One readable folder per keyword, written in one pass, read back whole."""
-    out = out_dir or work_dir(spark, "routes")
+    out = out_dir or work_dir(spark, "routes", fresh=True)
     posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"], spread=True)
     return writers.route_by_keyword(tag_keyword(posts, KeywordList.default()), out)
 
@@ -41,7 +41,7 @@ WRITE_REPORT_SQL = KEYWORD_REPORT_SQL
 
 def write_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keyword report published to a table; rewriting keeps one row per keyword."""
-    out = out_dir or work_dir(spark, "report")
+    out = out_dir or work_dir(spark, "report", fresh=True)
     report = agg.keyword_report(read_table(spark, tables_dir, "feed_posts", ["text"], spread=True), KeywordList.default())
     return writers.write_report(report, out)
 
@@ -51,7 +51,7 @@ LAND_POSTS_AS_JSON_SQL = "SELECT post_id, created_at, received_at, text FROM fee
 
 def land_posts_as_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posts written as JSON-lines files and read back with an explicit schema."""
-    out = out_dir or work_dir(spark, "landed_json")
+    out = out_dir or work_dir(spark, "landed_json", fresh=True)
     posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "created_at", "received_at", "text"], spread=True)
     writers.write_json_lines(posts, out)
     return read_posts(spark, out, format="json", schema=posts.schema)

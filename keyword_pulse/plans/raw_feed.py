@@ -82,7 +82,7 @@ QUARANTINE_BAD_LINES_SQL = f"SELECT line_id, landed_file, line_no, line FROM ({P
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Corrupt lines written to their own table, with file and line number."""
-    out = out_dir or work_dir(spark, "quarantine")
+    out = out_dir or work_dir(spark, "quarantine", fresh=True)
     bad = rf.quarantine_bad_lines(rf.parse_feed_lines(_lines(spark, tables_dir)))
     write_table(bad, out)
     return read_written(spark, out, bad.schema)
@@ -142,7 +142,7 @@ def ingest_landed_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     and ``notice_counts/`` under ``out_dir``, and returns the posts table
     read back.
     """
-    out = out_dir or work_dir(spark, "ingest_landed_feed")
+    out = out_dir or work_dir(spark, "ingest_landed_feed", fresh=True)
     # Three outputs come from one parse: keep the parsed lines for the three
     # writes (blocks lost with an executor are recomputed from the lines).
     parsed = rf.parse_feed_lines(_lines(spark, tables_dir), with_author=True).persist(StorageLevel.MEMORY_AND_DISK)

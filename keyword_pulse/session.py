@@ -34,8 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str, *, fresh: bool = False) -> str:
     """A folder for job ``name`` under the shared checkpoint folder.
 
-    The same name gives the same folder, so rerunning a job replaces its
-    output; ``fresh=True`` gives a new folder for a new stream or run.
+    The same name gives the same folder; ``fresh=True`` gives a new folder,
+    which jobs use when no output folder is given, so a result read lazily
+    later still sees its own run.
     """
     root = checkpoint_root(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
