@@ -133,3 +133,11 @@ def test_intervals_do_not_depend_on_session_time_zone(spark, tables):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert elsewhere == in_utc
+
+
+def test_partitioning_changes_nothing(spark):
+    posts = _feed(spark)
+    base = (_rows(agg.keyword_report(posts, KW)), _rows(running.running_counts(posts, KW)))
+    for n in (1, 3, 17):
+        moved = posts.repartition(n)
+        assert (_rows(agg.keyword_report(moved, KW)), _rows(running.running_counts(moved, KW))) == base
