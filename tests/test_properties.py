@@ -59,3 +59,28 @@ def test_rating_matches_rule_and_ignores_case(spark, rows):
     assert got == {i: rate(t) for i, t in enumerate(rows)}
     upper = spark.createDataFrame([(i, t.upper() if t else t) for i, t in enumerate(rows)], "post_id long, text string")
     assert {r["post_id"]: r["sentiment"] for r in classify_sentiment(upper).collect()} == got
+
+
+rows_for_sums = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 400), st.integers(0, 3)), min_size=1, max_size=60
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_for_sums, bucket=st.sampled_from(["1 second", "1 minute", "1 hour"]))
+def test_running_sums_match_brute_force(spark, rows, bucket):
+    from pyspark.sql import functions as F
+
+    from keyword_pulse.operators.running import running_sums, time_bucket
+
+    data = [(i, k, s, v) for i, (k, s, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k string, s long, v long").withColumn("t", F.timestamp_seconds("s"))
+    got = running_sums(df, ["k"], time_bucket(F.col("t"), bucket), ["t", "id"], {"total": F.col("v")})
+    have = {r["id"]: r["total"] for r in got.collect()}
+    want = {}
+    for k in {r[1] for r in data}:
+        run = 0
+        for i, _, _, v in sorted((r for r in data if r[1] == k), key=lambda r: (r[2], r[0])):
+            run += v
+            want[i] = run
+    assert have == want
