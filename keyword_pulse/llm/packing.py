@@ -155,15 +155,19 @@ def first_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarra
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, groups: int | None = None) -> DataFrame:
+def group_count(docs: DataFrame, capacity: int = 4096) -> int:
+    """How many groups hold about ``GROUP`` pieces each, by the rows and bytes of the documents."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, round((rows + (size or 0) / (4 * capacity)) / GROUP))
+
+
+def pack(pieces: DataFrame, groups: int, capacity: int = 4096) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``start`` and ``length``.
 
-    Pieces are dealt at random, by the hash of ``doc_id`` and ``start``, into ``groups`` of about
-    ``GROUP`` pieces, and each group is packed on its own, so no task sees more than
+    Pieces are dealt at random, by the hash of ``doc_id`` and ``start``, into ``groups`` (see
+    ``group_count``), and each group is packed on its own, so no task sees more than
     one group at a time.  No pieces give no rows.  Other columns are kept.
     """
-    if groups is None:
-        groups = max(1, round(pieces.count() / GROUP))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:

@@ -11,10 +11,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyword_pulse.llm.common import slices, texts
+from keyword_pulse.llm.common import checkpointed, slices, texts
 
 #: A subtree is part of the template if it stands on so many pages of its host, and on this share of them.
 PAGES, SHARE = 10, 0.1
+#: Template subtrees of all hosts up to which they are broadcast; beyond it, pages are joined by host.
+BROADCAST = 1_000_000
 
 #: Elements whose content is never part of the main text.
 DROPPED = {"script", "style", "noscript", "template", "head", "title", "nav", "footer", "aside", "form", "button",
@@ -179,5 +181,7 @@ def extract_main_text(pages: DataFrame, least: int = PAGES, share: float = SHARE
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(site_templates(rows, least, share), "host", "left").select("page_id", "url", "html", "template")
+    found = checkpointed(site_templates(rows, least, share))
+    small = (found.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST
+    return (rows.join(F.broadcast(found) if small else found, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(run, f"page_id {kind}, url string, text string"))

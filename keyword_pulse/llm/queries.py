@@ -63,9 +63,10 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of a document in training sequences of 4096 tokens."""
-    pieces = packing.token_pieces(_read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    docs = _read(spark, tables_dir, "documents")
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
     rows = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(rows).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.pack(rows, packing.group_count(docs)).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

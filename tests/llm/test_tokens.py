@@ -60,7 +60,7 @@ def test_first_fit_equals_trying_every_bin():
 
 def test_packing_keeps_every_token_once(spark):
     docs = documents(spark)
-    rows = packing.pack(packing.token_pieces(docs, WORDS, 2, 512), 512, groups=3).collect()
+    rows = packing.pack(packing.token_pieces(docs, WORDS, 2, 512), 3, 512).collect()
     sequences, pieces = defaultdict(list), defaultdict(bytes)
     for r in sorted(rows, key=lambda r: (str(r.doc_id), r.start)):
         assert len(r.ids) == 4 * r.length
@@ -75,4 +75,4 @@ def test_packing_keeps_every_token_once(spark):
     tokenizer = Tokenizer.from_file(WORDS)
     alone = [r for r in docs.collect() if r.doc_id not in (None, 3, 5)]
     assert all(pieces[r.doc_id] == ids(tokenizer, r.text or "") + b"\2\0\0\0" for r in alone)
-    assert packing.pack(packing.token_pieces(empty(spark), WORDS, 2)).count() == 0
+    assert packing.pack(packing.token_pieces(empty(spark), WORDS, 2), packing.group_count(empty(spark))).count() == 0
