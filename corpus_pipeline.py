@@ -32,7 +32,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, cut and placed in sequences of 4096."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2))
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2), packing.group_count(docs))
 
 
 STAGES = [
