@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyword_pulse.llm.common import slices, texts
 
 #: Pieces of text, and words, whose ids a worker keeps; beyond it starts anew.
-KEPT = 600_000
+KEPT = 1_200_000
 #: Pieces that are packed together, on average.
 GROUP = 4000
 
@@ -65,13 +65,13 @@ class WordTokenizer:
         ends, data = ((np.flatnonzero(self._last[flat]) + 1) * 4).tolist(), flat.tobytes()
         self._words.update(zip(new, (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
-    def _learn_pieces(self, new: list[str]) -> None:
+    def _learn_pieces(self, new: list[str], special: bool) -> None:
         if len(self._pieces) > KEPT:
             self._pieces.clear()
         parts = {}
         for piece in new:
             # Normalizing changes nothing but case up to U+00FF; special tokens stand for themselves.
-            if "<|" in piece or max(piece) > "\xff":
+            if special and "<|" in piece or not piece.isascii() and max(piece) > "\xff":
                 self._pieces[piece] = self._whole(piece)
             else:
                 parts[piece] = self._split(piece.lower())
@@ -88,7 +88,7 @@ class WordTokenizer:
         cut = [None if any(s in text for s in _SIGNS) else text.split() for text in batch]
         used = set().union(*filter(None, cut))
         if new := [p for p in used if p not in self._pieces]:
-            self._learn_pieces(list(used) if len(self._pieces) > KEPT else new)
+            self._learn_pieces(list(used) if len(self._pieces) > KEPT else new, any("<|" in text for text in batch))
         ids = self._pieces.__getitem__
         return [self._whole(text) if pieces is None else b"".join(map(ids, pieces))
                 for text, pieces in zip(batch, cut, strict=True)]
