@@ -20,8 +20,10 @@ from keyword_pulse.functions.text import floor_time, interval_micros
 from keyword_pulse.operators.aggregates import rated_posts
 from keyword_pulse.operators.keywords import Keywords, tag_keyword, with_first_keyword
 
-_BUCKET = "_bucket"
+_BUCKET, _SPAN = "_bucket", "_span"
 _LONG_MIN = -(2**63)
+#: Intervals of a calendar that one row is expanded to.
+_STRETCH = 10_000
 
 
 def time_bucket(ts: Column, bucket: str) -> Column:
@@ -58,15 +60,29 @@ def running_sums(
     # same shuffle, which Spark then runs once and reuses; the source (and
     # its text work) is not read a second time.
     totals = within.groupBy(*keys, _BUCKET).agg(*[F.max(f"_in_{n}").alias(f"_t_{n}") for n in values])
-    w_off = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, _BUCKET, *[F.coalesce(F.sum(f"_t_{n}").over(w_off), F.lit(0)).alias(f"_o_{n}") for n in values]
-    )
+    offsets = _offsets(totals, keys, list(values))
     joined = within.join(offsets, [*keys, _BUCKET])
     kept = [c for c in df.columns if c not in values]
     return joined.select(*kept, *[(F.col(f"_in_{n}") + F.col(f"_o_{n}")).alias(n) for n in values])
 
 
+def _offsets(totals: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Sums of all earlier buckets, in two levels.
+
+    Buckets are summed within spans of 4096, and spans among each other, so that
+    a key with many short buckets is not one task either.
+    """
+    spans = totals.withColumn(_SPAN, F.shiftright(_BUCKET, 12))
+
+    def earlier(order: str, *part: str):
+        return Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    within = spans.select(*keys, _SPAN, _BUCKET, *[F.coalesce(F.sum(f"_t_{n}").over(earlier(_BUCKET, *keys, _SPAN)), F.lit(0)).alias(f"_w_{n}") for n in names])
+    before = spans.groupBy(*keys, _SPAN).agg(*[F.sum(f"_t_{n}").alias(f"_t_{n}") for n in names]).select(
+        *keys, _SPAN, *[F.coalesce(F.sum(f"_t_{n}").over(earlier(_SPAN, *keys)), F.lit(0)).alias(f"_s_{n}") for n in names])
+    return within.join(before, [*keys, _SPAN]).select(*keys, _BUCKET, *[(F.col(f"_w_{n}") + F.col(f"_s_{n}")).alias(f"_o_{n}") for n in names])
+
+
 def running_counts(
     posts: DataFrame,
     keywords: Keywords = None,
@@ -74,7 +90,7 @@ def running_counts(
     initial: int = 0,
     name: str = "mentions",
     time_col: str = "received_at",
-    bucket: str = "1 minute",
+    bucket: str = "1 second",
 ) -> DataFrame:
     """``post_id, received_at, keyword, <name>``: each keyword's new total
     after every tagged row, in arrival order (time, then post id).
@@ -92,7 +108,7 @@ def running_rating(
     lexicon: Lexicon = DEFAULT_LEXICON,
     *,
     time_col: str = "received_at",
-    bucket: str = "1 minute",
+    bucket: str = "1 second",
 ) -> DataFrame:
     """``post_id, received_at, keyword, positive, negative`` after every rated
     (non-neutral) tagged row, in arrival order."""
@@ -141,20 +157,16 @@ def cumulative_counts(
     tagged = tag_keyword(posts.where(F.col(time_col).isNotNull()).select(time_col, "text"), kws)
     start = floor_time(F.col(time_col), interval).alias("window_start")
     per_interval = tagged.groupBy(start).agg(*[F.count_if(F.col("keyword") == k).alias(c) for k, c in cols])
-    # Fill the gaps up to the next interval with rows; one row per interval,
-    # so this table is as small as the time span, whatever the feed volume.
+    # Every interval from the first to the last, made in stretches so that a long
+    # calendar of short intervals is spread over tasks.
     step = interval_micros(interval)
-    nxt = F.lead("window_start").over(Window.orderBy("window_start"))
-    spans = per_interval.withColumn("_next", nxt)
-    last = F.coalesce(F.col("_next") - F.expr(f"INTERVAL {step} MICROSECONDS"), F.col("window_start"))
-    filled = spans.select(
-        F.explode(F.sequence("window_start", last, F.expr(f"INTERVAL {step} MICROSECONDS"))).alias("_slot"),
-        "window_start",
-        *[F.col(c) for _, c in cols],
-    ).select(
-        F.col("_slot").alias("window_start"),
-        *[F.when(F.col("_slot") == F.col("window_start"), F.col(c)).otherwise(F.lit(0)).alias(c) for _, c in cols],
-    )
+    first, last = F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))
+    stretch = F.lit(step * _STRETCH)
+    ends = per_interval.agg(first.alias("_first"), last.alias("_last")).where("_first is not null")
+    stretches = ends.select("_last", F.explode(F.sequence("_first", "_last", stretch)).alias("_from")).repartition("_from")
+    slots = stretches.select(F.explode(F.sequence("_from", F.least("_last", F.col("_from") + stretch - step), F.lit(step))).alias("_slot"))
+    filled = slots.select(F.timestamp_micros("_slot").alias("window_start")).join(per_interval, "window_start", "left").select(
+        "window_start", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for _, c in cols])
     running = running_sums(
         filled, [], time_bucket(F.col("window_start"), "1 day"), ["window_start"], {c: F.col(c) for _, c in cols}
     )

@@ -18,7 +18,7 @@ from keyword_pulse.sources.posts import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines", ["line_id", "landed_file", "line_no", "line"], spread=True)
+    return read_table(spark, tables_dir, "feed_lines", ["line_id", "landed_file", "line_no", "line"])
 
 
 # The strict parse restated with DuckDB's JSON functions.
@@ -137,10 +137,10 @@ WHERE coalesce({_OK} AND {_AUTHOR_OK}, false) AND j->>'$.notice' IS NULL AND j->
 def ingest_landed_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines to a clean posts table, with quarantine and notice counts.
 
-    Writes ``posts/`` partitioned by UTC posting day (only the days present
-    are replaced, so a rerun over the same files adds nothing), ``quarantine/``
-    and ``notice_counts/`` under ``out_dir``, and returns the posts table
-    read back.
+    Writes ``posts/`` by UTC posting day and landed file, and ``quarantine/``
+    and ``notice_counts/`` by landed file, under ``out_dir``, and returns the posts table read
+    back.  Only what came from the same files is replaced: new files add to
+    the tables, and a rerun adds nothing.
     """
     out = out_dir or work_dir(spark, "ingest_landed_feed", fresh=True)
     # Three outputs come from one parse: keep the parsed lines for the three
@@ -148,11 +148,11 @@ def ingest_landed_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     parsed = rf.parse_feed_lines(_lines(spark, tables_dir), with_author=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         posts = parsed.where(rf.is_post()).select(
-            "line_id", "post_id", "ts", "text", "user_id", "lang", utc_date(F.col("ts")).alias("post_day")
+            "line_id", "post_id", "ts", "text", "user_id", "lang", utc_date(F.col("ts")).alias("post_day"), "landed_file"
         )
-        write_table(posts, f"{out}/posts", partition_by=["post_day"], dynamic=True)
-        write_table(rf.quarantine_bad_lines(parsed), f"{out}/quarantine")
-        write_table(rf.feed_notice_counts(parsed), f"{out}/notice_counts")
+        write_table(posts, f"{out}/posts", partition_by=["post_day", "landed_file"], dynamic=True)
+        write_table(rf.quarantine_bad_lines(parsed), f"{out}/quarantine", partition_by=["landed_file"], dynamic=True)
+        write_table(rf.feed_notice_counts(parsed), f"{out}/notice_counts", partition_by=["landed_file"], dynamic=True)
     finally:
         parsed.unpersist()
     back = read_written(spark, f"{out}/posts", posts.schema)

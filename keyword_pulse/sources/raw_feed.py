@@ -19,7 +19,7 @@ NOTICE_KINDS: tuple[str, ...] = ("delete", "limit", "scrub_geo", "stall", "error
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # ISO 8601: date, T or a space, time with optional fraction, optional Z or offset.
-_ISO_TS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?$"
+_ISO_TS = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d{1,9})?)(Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 
 def _member(v: Column, name: str) -> Column:
@@ -45,8 +45,10 @@ def parse_timestamp(s: Column) -> Column:
     date = F.regexp_extract(s, _ISO_TS, 1)
     time = F.regexp_extract(s, _ISO_TS, 2)
     zone = F.regexp_extract(s, _ISO_TS, 4)
-    # "+0200" -> "+02:00"; no zone -> "Z".
-    zone = F.when(zone == "", F.lit("Z")).otherwise(F.regexp_replace(zone, r"^([+-]\d{2})(\d{2})$", "$1:$2"))
+    # "+0200" and "+02" -> "+02:00"; no zone -> "Z".
+    zone = F.when(zone == "", F.lit("Z")).otherwise(
+        F.regexp_replace(F.regexp_replace(zone, r"^([+-]\d{2})$", "$1:00"), r"^([+-]\d{2})(\d{2})$", "$1:$2")
+    )
     iso = F.concat(date, F.lit("T"), time, zone)
     return F.when(s.rlike(_ISO_TS), iso.try_cast("timestamp"))
 
@@ -59,7 +61,7 @@ def parse_feed_lines(lines: DataFrame, *, line_col: str = "line", with_author: b
     """Parse each line into ``post_id, ts, text, notice`` plus a ``corrupt`` flag.
 
     A line is corrupt when it is not one JSON object (empty, blank, cut short,
-    HTML, ``null``, an array), or when ``post_id`` is not an integer, ``text``
+    HTML, ``null``, an array, anything behind the object, a member name twice), or when ``post_id`` is not an integer, ``text``
     or ``notice`` is not a string, or ``ts`` is not a readable ISO 8601 string.
     Absent members and JSON nulls are fine and give null.  Corrupt lines keep
     all parsed fields null.  With ``with_author`` the schema also holds
@@ -69,7 +71,13 @@ def parse_feed_lines(lines: DataFrame, *, line_col: str = "line", with_author: b
     type and typed value are read from that extract.
     """
     members = dict(_MEMBERS, **(_AUTHOR if with_author else {}))
-    parsed = lines.withColumn("_v", F.try_parse_json(F.col(line_col)))
+    # The parser stops behind the first value.  The line is put in an array with its own
+    # checksum behind it: only if exactly one value stands in the line does the checksum come second.
+    mark = F.md5(F.col(line_col).cast("binary"))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"'), mark, F.lit('"]')))
+    framed = lines.select("*", both.alias("_both"), mark.alias("_mark"))
+    alone = F.try_variant_get("_both", "$[1]", "string") == F.col("_mark")
+    parsed = framed.select(*lines.columns, F.when(alone, F.variant_get("_both", "$[0]", "variant")).alias("_v"))
     extracted = parsed.select("*", *[_member(F.col("_v"), m).alias(f"_m_{m}") for m in members])
     typed = extracted.select(
         "*",

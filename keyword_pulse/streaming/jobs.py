@@ -75,7 +75,7 @@ def _start(
 
 
 def _keyword_state_partitions(kws: KeywordList) -> int:
-    return max(1, min(len(kws), 16))
+    return max(1, len(kws))
 
 
 def _overwrite(df: DataFrame, path: str) -> None:
@@ -169,7 +169,7 @@ def start_keyword_report(
     records the keyword list and lexicon and refuses any other.
     """
     kws = as_keyword_list(keywords)
-    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_report", kws, lexicon, multiline=multiline))
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_report", kws, lexicon, multiline=multiline), out)
     report = agg.keyword_report(posts, kws, lexicon, multiline=multiline)
     return start_aggregate(
         report, ["keyword"], out, checkpoint, mode=mode, trigger=trigger, name=name,
@@ -187,7 +187,7 @@ def start_keyword_counts(
     """Mention counts with one row per configured keyword, zeros included,
     in every published result (complete mode, zeros filled per micro-batch)."""
     kws = as_keyword_list(keywords)
-    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_counts", kws, None))
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_counts", kws, None), out)
     counts = tag_keyword(posts.select("text"), kws).groupBy("keyword").agg(F.count(F.lit(1)).alias("mentions"))
 
     def fill(batch: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def start_keyword_rating(
 ) -> StreamingQuery:
     """Positive and negative tallies; each micro-batch publishes the keywords it changed."""
     kws = as_keyword_list(keywords)
-    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_rating", kws, lexicon))
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("keyword_rating", kws, lexicon), out)
     rating = agg.keyword_rating(posts, kws, lexicon)
     return start_aggregate(
         rating, ["keyword"], out, checkpoint, mode="update", trigger=trigger,
@@ -238,6 +238,7 @@ def start_routes(
     replay adds no second copy.
     """
     kws = as_keyword_list(keywords)
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("routes", kws, None), out)
     tagged = tag_keyword(posts.select("post_id", "text"), kws)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -266,7 +267,9 @@ def start_unmatched(
     posts: DataFrame, out: str, checkpoint: str, keywords: Keywords = None, *, trigger: dict | None = None
 ) -> StreamingQuery:
     """Append posts that match no keyword (``post_id``, lowered ``text``)."""
-    un = unmatched_posts(posts.select("post_id", "text"), as_keyword_list(keywords))
+    kws = as_keyword_list(keywords)
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("unmatched", kws, None), out)
+    un = unmatched_posts(posts.select("post_id", "text"), kws)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         _overwrite(batch, f"{out}/batch_id={batch_id}")
@@ -296,8 +299,10 @@ def start_group_posts(
     """Each keyword's texts per interval of posting time, appended once the
     watermark passes the interval; posts behind the watermark are dropped
     and the state of closed intervals is freed."""
+    kws = as_keyword_list(keywords)
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("group_posts", kws, None, interval=interval), out)
     timed = posts.where(F.col("created_at").isNotNull()).withWatermark("created_at", watermark)
-    tagged = tag_keyword(timed.select("created_at", "text"), as_keyword_list(keywords))
+    tagged = tag_keyword(timed.select("created_at", "text"), kws)
     grouped = tagged.groupBy(F.window("created_at", interval), "keyword").agg(
         F.sort_array(F.collect_list("text")).alias("texts")
     )
@@ -311,9 +316,10 @@ def start_cumulative_snapshots(
 ) -> StreamingQuery:
     """After every micro-batch, a snapshot of every seen keyword's running total."""
     kws = as_keyword_list(keywords)
+    check_checkpoint(posts.sparkSession, checkpoint, fingerprint("cumulative_snapshots", kws, None), out)
     counts = tag_keyword(posts.select("text"), kws).groupBy("keyword").agg(F.count(F.lit(1)).alias("mentions"))
 
-    snapshots = VersionedTable(posts.sparkSession, f"{out}/snapshots", COUNTS_SCHEMA, retain=None)
+    snapshots = VersionedTable(posts.sparkSession, f"{out}/snapshots", COUNTS_SCHEMA)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         snapshots.write(batch, batch_id)
@@ -355,11 +361,26 @@ def start_print_posts(
 # ---------------------------------------------------------------- per-post histories
 
 
+def _with_searched(
+    kws: KeywordList, lexicon: Lexicon, fn: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """Run a micro-batch handler on its posts with ``keyword`` and ``sentiment``.
+
+    Every text is lowered, searched and rated once, and only that is cached.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        searched = with_first_keyword(batch.select("post_id", "received_at", "text"), kws)
+        rated = F.when(F.col("keyword").isNotNull(), sentiment(F.col("text"), lexicon))
+        _with_persisted(fn)(with_computed(searched, sentiment=rated), batch_id)
+
+    return run
+
+
 def _running_step(
-    batch: DataFrame,
+    searched: DataFrame,
     batch_id: int,
     kws: KeywordList,
-    lexicon: Lexicon,
     state: VersionedTable,
     *,
     bucket: str,
@@ -371,11 +392,7 @@ def _running_step(
     Inside the micro-batch the numbering is distributed (per keyword and time
     bucket); the previous totals are one row per configured keyword.
     """
-    # Every row lowered and searched once; tagged rows are rated, the rest
-    # are the unmatched posts.
-    searched = with_first_keyword(batch.select("post_id", "received_at", "text"), kws)
-    tagged = searched.where(F.col("keyword").isNotNull())
-    rated = with_computed(tagged, sentiment=sentiment(F.col("text"), lexicon))
+    rated = searched.where(F.col("keyword").isNotNull())
     s = F.col("sentiment")
     runs = running_sums(
         rated,
@@ -386,7 +403,7 @@ def _running_step(
     )
     prev = state.latest(before=batch_id)
     if seed_all:
-        zeros = keyword_frame(batch, kws).select(
+        zeros = keyword_frame(searched, kws).select(
             "keyword", *[F.lit(0).cast("bigint").alias(c) for c in ("mentions", "positive", "negative")]
         )
         prev = zeros.join(prev.select("keyword"), "keyword", "left_anti").unionByName(prev)
@@ -413,7 +430,7 @@ def _running_step(
             for c in ("mentions", "positive", "negative")
         ],
     )
-    unmatched = searched.where(F.col("text").isNotNull() & F.col("keyword").isNull()).drop("keyword")
+    unmatched = searched.where(F.col("text").isNotNull() & F.col("keyword").isNull())
     return totals, new_state, unmatched
 
 
@@ -447,8 +464,7 @@ def start_running(
     *,
     measure: str = "counts",
     initial: int = 0,
-    bucket: str = "1 minute",
-    method: str = "micro_batch",
+    bucket: str = "1 second",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Per-post running totals appended per micro-batch.
@@ -458,28 +474,20 @@ def start_running(
     received_at, keyword, positive, negative`` for every rated post.  Within
     a keyword, posts are numbered by micro-batch, then arrival time, then id.
 
-    ``method="micro_batch"`` numbers each micro-batch with the distributed
-    two-phase running sum and keeps per-keyword totals in ``state/``, so a
-    keyword that holds most posts is still spread over many tasks.
-    ``method="state_store"`` keeps the totals in Spark's state store and
-    numbers each keyword's posts of a micro-batch in one pandas group; it
-    needs no side table but puts a keyword's whole micro-batch in one task,
-    so it suits feeds without a dominant keyword.
+    Each micro-batch is numbered with the distributed running sum, and
+    per-keyword totals are kept in ``state/``, so a keyword that holds most
+    posts is still spread over many tasks.
     """
     if measure not in ("counts", "rating"):
         raise ValueError("measure must be 'counts' or 'rating'")
-    if method not in ("micro_batch", "state_store"):
-        raise ValueError("method must be 'micro_batch' or 'state_store'")
     kws = as_keyword_list(keywords)
     spark = posts.sparkSession
-    check_checkpoint(spark, checkpoint, fingerprint(f"running_{measure}:{method}", kws, lexicon, initial=initial))
-    if method == "state_store":
-        return _start_running_in_state_store(posts, out, checkpoint, kws, lexicon, measure, initial, trigger)
+    check_checkpoint(spark, checkpoint, fingerprint(f"running_{measure}", kws, lexicon, initial=initial), out)
 
     state = VersionedTable(spark, f"{out}/state", STATE_SCHEMA)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        totals, new_state, _ = _running_step(batch, batch_id, kws, lexicon, state, bucket=bucket, seed_all=False)
+    def step(searched: DataFrame, batch_id: int) -> None:
+        totals, new_state, _ = _running_step(searched, batch_id, kws, state, bucket=bucket, seed_all=False)
         if measure == "counts":
             rows = totals.select("post_id", "received_at", "keyword", (F.col("mentions") + F.lit(initial)).alias("mentions"))
         else:
@@ -489,65 +497,7 @@ def start_running(
         _overwrite(rows, f"{out}/rows/batch_id={batch_id}")
         state.write(new_state, batch_id)
 
-    return _start(posts.writeStream.foreachBatch(_with_persisted(step)), checkpoint, trigger, None)
-
-
-_NUMBERED = T.StructType(
-    [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("keyword", T.StringType()),
-        T.StructField("sentiment", T.StringType()),
-        T.StructField("mentions", T.LongType()),
-        T.StructField("positive", T.LongType()),
-        T.StructField("negative", T.LongType()),
-    ]
-)
-_TOTALS = T.StructType([T.StructField(c, T.LongType()) for c in ("mentions", "positive", "negative")])
-
-
-def _number_keyword_posts(key, batches, state):
-    """One keyword's posts of one micro-batch, numbered after the kept totals."""
-    import pandas as pd
-
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True) if frames else None
-    if pdf is None or pdf.empty:
-        return
-    mentions, positive, negative = state.get if state.exists else (0, 0, 0)
-    pdf = pdf.sort_values(["received_at", "post_id"], kind="stable").reset_index(drop=True)
-    pdf["mentions"] = mentions + pd.RangeIndex(1, len(pdf) + 1).to_numpy()
-    pdf["positive"] = positive + (pdf["sentiment"] == POSITIVE).cumsum().to_numpy()
-    pdf["negative"] = negative + (pdf["sentiment"] == NEGATIVE).cumsum().to_numpy()
-    last = pdf.iloc[-1]
-    state.update((int(last["mentions"]), int(last["positive"]), int(last["negative"])))
-    yield pdf[[f.name for f in _NUMBERED.fields]]
-
-
-def _start_running_in_state_store(
-    posts: DataFrame, out: str, checkpoint: str, kws: KeywordList, lexicon: Lexicon, measure: str, initial: int,
-    trigger: dict | None,
-) -> StreamingQuery:
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    rated = agg.rated_posts(posts.select("post_id", "received_at", "text"), kws, lexicon).select(
-        "post_id", "received_at", "keyword", "sentiment"
-    )
-    numbered = rated.groupBy("keyword").applyInPandasWithState(
-        _number_keyword_posts, _NUMBERED, _TOTALS, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if measure == "counts":
-            rows = batch.select("post_id", "received_at", "keyword", (F.col("mentions") + F.lit(initial)).alias("mentions"))
-        else:
-            rows = batch.where(F.col("sentiment") != NEUTRAL).select(
-                "post_id", "received_at", "keyword", "positive", "negative"
-            )
-        _overwrite(rows, f"{out}/rows/batch_id={batch_id}")
-
-    writer = numbered.writeStream.outputMode("append").foreachBatch(append)
-    return _start(writer, checkpoint, trigger, None, spark=posts.sparkSession, state_partitions=_keyword_state_partitions(kws))
+    return _start(posts.writeStream.foreachBatch(_with_searched(kws, lexicon, step)), checkpoint, trigger, None)
 
 
 def read_running(spark: SparkSession, out: str, measure: str = "counts") -> DataFrame:
@@ -577,7 +527,7 @@ def start_tracking_job(
     lexicon: Lexicon = DEFAULT_LEXICON,
     *,
     style: str = "per_post",
-    bucket: str = "1 minute",
+    bucket: str = "1 second",
     sample_fraction: float = 0.1,
     track: bool = False,
     trigger: dict | None = None,
@@ -603,7 +553,7 @@ def start_tracking_job(
     kws = as_keyword_list(keywords)
     spark = posts.sparkSession
     check_checkpoint(
-        spark, checkpoint, fingerprint(f"tracking:{style}", kws, lexicon, job_name=job_name, sample=sample_fraction, track=track)
+        spark, checkpoint, fingerprint(f"tracking:{style}", kws, lexicon, job_name=job_name, sample=sample_fraction, track=track), out
     )
     if len(kws) == 0:
         # Nothing to track: follow a repeatable sample of the feed instead.
@@ -613,9 +563,9 @@ def start_tracking_job(
 
     state = VersionedTable(spark, f"{out}/state", STATE_SCHEMA)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
+    def step(searched: DataFrame, batch_id: int) -> None:
         totals, new_state, unmatched = _running_step(
-            batch, batch_id, kws, lexicon, state, bucket=bucket, seed_all=(style == "per_post")
+            searched, batch_id, kws, state, bucket=bucket, seed_all=(style == "per_post")
         )
         k = F.col("keyword")
         if style == "per_post":
@@ -642,7 +592,8 @@ def start_tracking_job(
                 "post_id", "received_at", F.lit("unmatched").alias("kind"), lines.unmatched_line(F.col("text")).alias("line")
             )
             per_post = per_post.unionByName(un)
-            totals.select("post_id", "text", "keyword", F.lit(batch_id).cast("long").alias("batch_id")).hint(
+            tagged = searched.where(F.col("keyword").isNotNull())
+            tagged.select("post_id", "text", "keyword", F.lit(batch_id).cast("long").alias("batch_id")).hint(
                 "rebalance", "keyword"
             ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("keyword", "batch_id").parquet(
                 f"{out}/routes"
@@ -650,7 +601,7 @@ def start_tracking_job(
         _overwrite(per_post, f"{out}/lines/batch_id={batch_id}")
         state.write(new_state, batch_id)
 
-    writer = posts.writeStream.queryName(job_name).foreachBatch(_with_persisted(step))
+    writer = posts.writeStream.queryName(job_name).foreachBatch(_with_searched(kws, lexicon, step))
     return _start(writer, checkpoint, trigger, None)
 
 
@@ -730,7 +681,7 @@ def start_follow_report(
     """
     kws = as_keyword_list(keywords)
     spark = posts.sparkSession
-    check_checkpoint(spark, checkpoint, fingerprint("follow_report", kws, lexicon))
+    check_checkpoint(spark, checkpoint, fingerprint("follow_report", kws, lexicon), out)
     live = agg.keyword_report(posts, kws, lexicon)
 
     def combine(batch: DataFrame) -> DataFrame:
@@ -751,6 +702,6 @@ def start_follow_report(
 def read_follow_report(spark: SparkSession, out: str) -> DataFrame:
     """The current report: the newest published version, or the seed before any stream data."""
     table = VersionedTable(spark, f"{out}/table", REPORT_SCHEMA)
-    if table.versions():
+    if table.newest() is not None:
         return table.latest()
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/seed")

@@ -12,64 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyword_pulse.session import delete_path, list_dirs, path_exists
+from keyword_pulse.session import list_dirs, path_exists
 
 _PREFIX = "batch_id="
 
 
 class VersionedTable:
-    """``retain`` bounds how many versions written by this object are kept;
-    older ones it wrote itself are deleted.  A replayed micro-batch needs only
-    the version before it, so a handful is enough; versions left by an
-    earlier run are never touched.  ``retain=None`` keeps every version.
-    """
+    """Every version stays, so a result read lazily stays readable while new ones are written."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, retain: int | None = 10):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.retain = retain
-        self._written: list[int] = []
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/{_PREFIX}{batch_id}"
 
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+    def newest(self, before: int | None = None) -> int | None:
+        """The highest complete version below ``before``, found from the top down."""
+        ids = [int(name[len(_PREFIX):]) for name in list_dirs(self.spark, self.root) if name.startswith(_PREFIX)]
+        ids = sorted((i for i in ids if before is None or i < before), reverse=True)
+        return next((i for i in ids if path_exists(self.spark, f"{self.path(i)}/_SUCCESS")), None)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.path(batch_id))
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        if self.retain is not None:
-            self._written.sort()
-            while len(self._written) > self.retain:
-                delete_path(self.spark, self.path(self._written.pop(0)))
 
     def read(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path(batch_id))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest complete version below ``before`` (all if None)."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.read(vs[-1])
+        newest = self.newest(before)
+        return self.spark.createDataFrame([], self.schema) if newest is None else self.read(newest)
 
     def all_versions(self) -> DataFrame:
-        """Every complete version, with its ``batch_id``."""
-        vs = self.versions()
-        if not vs:
-            return self.spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.LongType()), *self.schema.fields]))
-        frames = [self.read(v).withColumn("batch_id", F.lit(v).cast("long")) for v in vs]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select("batch_id", *[f.name for f in self.schema.fields])
+        """Every complete version, with its ``batch_id``, in one partitioned read.
+
+        A version is begun only when the one before it is complete, so just the last can be unfinished.
+        """
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        columns, newest = ["batch_id", *[f.name for f in self.schema.fields]], self.newest()
+        if newest is None:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        return self.spark.read.schema(schema).parquet(self.root).where(F.col("batch_id") <= newest).select(*columns)
 
     def upsert(self, changed: DataFrame, key: list[str], batch_id: int) -> None:
         """Version ``batch_id`` = previous version with ``changed`` rows replaced or added."""

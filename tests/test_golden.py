@@ -113,3 +113,14 @@ def test_custom_lexicon_stems_are_literal(spark):
     lex = Lexicon.of(["a.c", "c++", None, ""], ["*", "[ok]", "c++"])
     got = {r["post_id"]: r["sentiment"] for r in classify_custom_lexicon(df, [(7, lex)]).collect()}
     assert got == {1: "positive", 2: "neutral", 3: "negative", 4: "negative", 5: "neutral"}
+
+
+@pytest.mark.parametrize("stem,polarity", [
+    *[(s, "positive") for s in ("good", "great", "awesome", "cool", "honor", "right", "respect", "benefi", "adept", "expert", "safe", "positive")],
+    *[(s, "negative") for s in ("bad", "terrible", "awful", "fear", "negat", "rubber", "poor", "unfavo", "unsuit", "horri", "uncomfort", "unfit", "harm", "evil")],
+])
+def test_every_default_stem(stem, polarity):
+    from keyword_pulse.functions.lexicon import DEFAULT_LEXICON
+
+    assert (stem in DEFAULT_LEXICON.positive, stem in DEFAULT_LEXICON.negative) == (polarity == "positive", polarity == "negative")
+    assert len(DEFAULT_LEXICON.positive) + len(DEFAULT_LEXICON.negative) == 26

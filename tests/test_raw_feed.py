@@ -62,3 +62,35 @@ def test_notice_counts_cover_every_line(spark):
 def test_quarantine_keeps_lines_exactly(spark):
     bad = rf.quarantine_bad_lines(parsed(spark)).collect()
     assert {r["line"] for r in bad} == {LINES[i] for i in (7, 8, 9, 10, 13, 14, 16, 17, 18)}
+
+
+def test_line_must_be_exactly_one_object(spark):
+    """Lines made up for the test, most of them broken on purpose."""
+    one = '{"post_id":1,"text":"a"}'
+    cases = {
+        one: False, f"  {one} \t": False, f"{one} {one}": True, f"{one} garbage": True, one + "}": True, f"{one}]": True, f"{one},{one}": True,
+        f"{one},": True, f'{one},"x"': True, f"{one}],[{one}": True, '{"post_id":1,"post_id":2,"text":"a"}': True,
+        '{"post_id":1,"ts":"2024-01-01T02:00:00+02","text":"a"}': False, '{"post_id":1,"ts":"2024-01-01T02:00+02","text":"a"}': True,
+    }
+    df = spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(cases)], "line_id long, landed_file string, line_no int, line string")
+    found = {r["line"]: (r["corrupt"], r["ts"]) for r in rf.parse_feed_lines(df).collect()}
+    assert {line: corrupt for line, (corrupt, _) in found.items()} == cases
+    assert dt.datetime(2024, 1, 1) in {ts for _, ts in found.values()}
+
+
+def test_new_files_add_to_what_was_ingested(spark, scratch_dir):
+    from keyword_pulse.plans.raw_feed import ingest_landed_feed
+
+    def ingest(name, rows):
+        df = spark.createDataFrame([(i, file, i, line) for i, file, line in rows], "line_id long, landed_file string, line_no int, line string")
+        df.write.mode("overwrite").parquet(f"{scratch_dir}/{name}/feed_lines.parquet")
+        return sorted(r["line_id"] for r in ingest_landed_feed(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/out").collect())
+
+    day = '"ts":"2024-01-01T00:00:00Z"'
+    first = [(1, "landing/a", f'{{"post_id":1,{day},"text":"a"}}'), (2, "landing/a", "broken")]
+    second = [(3, "landing/b", f'{{"post_id":2,{day},"text":"b"}}'), (4, "landing/b", "broken too")]
+    assert ingest("one", first) == [1]
+    assert ingest("two", second) == [1, 3]
+    assert ingest("two", second) == [1, 3]
+    assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/out/notice_counts").count() == 2

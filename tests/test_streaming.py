@@ -100,15 +100,14 @@ def test_replayed_micro_batch_adds_no_copy(spark, scratch_dir):
     assert again == first and len(first) == 5
 
 
-@pytest.mark.parametrize("method", ["micro_batch", "state_store"])
 @pytest.mark.parametrize("measure", ["counts", "rating"])
-def test_running_stream_equals_batch(spark, scratch_dir, method, measure):
+def test_running_stream_equals_batch(spark, scratch_dir, measure):
     landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _land(spark, landing, 0)
     _land(spark, landing, 1)
-    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, measure=measure, method=method, trigger=NOW))
+    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, measure=measure, trigger=NOW))
     _land(spark, landing, 2)
-    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, measure=measure, method=method, trigger=NOW))
+    _run(jobs.start_running(_stream(spark, landing), out, ck, KW, measure=measure, trigger=NOW))
     got = sorted(tuple(r) for r in jobs.read_running(spark, out, measure).collect())
     batch = spark.read.schema(SCHEMA).json(f"{landing}/*/*.json")
     op = running.running_counts if measure == "counts" else running.running_rating
@@ -156,14 +155,64 @@ def test_group_posts_stream_emits_closed_intervals(spark, scratch_dir):
     assert got == [(0, "spark", ("spark is great",)), (1, "storm", ("storm is awful",)), (3, "spark", ("storm vs spark",))]
 
 
-def test_versioned_table_keeps_recent_versions(spark, scratch_dir):
+def test_versioned_table_keeps_old_results_readable(spark, scratch_dir):
     from keyword_pulse.streaming.versioned import VersionedTable
 
     schema = spark.createDataFrame([], "keyword string, mentions long").schema
-    table = VersionedTable(spark, f"{scratch_dir}/t", schema, retain=3)
-    for b in range(8):
+    table = VersionedTable(spark, f"{scratch_dir}/t", schema)
+    table.write(spark.createDataFrame([("spark", 0)], schema), 0)
+    early = table.latest()
+    for b in range(1, 21):
         table.write(spark.createDataFrame([("spark", b)], schema), b)
-    assert table.versions() == [5, 6, 7]
+    assert early.collect()[0]["mentions"] == 0
     assert table.latest(before=7).collect()[0]["mentions"] == 6
-    table.upsert(spark.createDataFrame([("storm", 1)], schema), ["keyword"], 8)
-    assert sorted(tuple(r) for r in table.latest().collect()) == [("spark", 7), ("storm", 1)]
+    table.upsert(spark.createDataFrame([("storm", 1)], schema), ["keyword"], 21)
+    assert sorted(tuple(r) for r in table.latest().collect()) == [("spark", 20), ("storm", 1)]
+    assert table.all_versions().count() == 23
+
+
+def _forget_last_commit(ck):
+    """Make a restart run the last micro-batch again."""
+    last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
+    for name in (f"{ck}/commits/{last}", f"{ck}/commits/.{last}.crc"):
+        if os.path.exists(name):
+            os.remove(name)
+
+
+@pytest.mark.parametrize("job", ["running", "tracking", "upsert"])
+def test_replay_carries_totals_forward_once(spark, scratch_dir, job):
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    start, read = {
+        "running": (lambda s: jobs.start_running(s, out, ck, KW, trigger=NOW), lambda: jobs.read_running(spark, out)),
+        "tracking": (lambda s: jobs.start_tracking_job(s, "replayed", KW, out, ck, trigger=NOW), lambda: jobs.read_tracking_state(spark, out)),
+        "upsert": (lambda s: jobs.start_keyword_report(s, out, ck, KW, trigger=NOW), lambda: jobs.read_keyword_report(spark, out)),
+    }[job]
+    for i in range(3):
+        _land(spark, landing, i)
+    _run(start(_stream(spark, landing)))
+    first = sorted(tuple(r) for r in read().collect())
+    _forget_last_commit(ck)
+    _run(start(_stream(spark, landing)))
+    assert sorted(tuple(r) for r in read().collect()) == first and first
+
+
+def test_output_folder_belongs_to_one_checkpoint(spark, scratch_dir):
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    _land(spark, landing, 0)
+    _run(jobs.start_cumulative_snapshots(_stream(spark, landing), out, ck, KW, trigger=NOW))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.start_cumulative_snapshots(_stream(spark, landing), out, f"{ck}2", KW, trigger=NOW)
+    with pytest.raises(ValueError, match="another output folder"):
+        jobs.start_cumulative_snapshots(_stream(spark, landing), f"{out}2", ck, KW, trigger=NOW)
+    with pytest.raises(ValueError, match="another keyword list"):
+        jobs.start_cumulative_snapshots(_stream(spark, landing), out, ck, KeywordList.of(["storm"]), trigger=NOW)
+
+
+def test_printed_posts_are_limited_per_micro_batch(spark, scratch_dir, capfd):
+    landing, ck = f"{scratch_dir}/landing", f"{scratch_dir}/ck"
+    for i in range(2):
+        _land(spark, landing, i)
+    _run(jobs.start_print_posts(_stream(spark, landing).select("post_id", "text"), ck, 2, trigger=NOW))
+    printed = capfd.readouterr().out
+    assert printed.count("-- micro-batch") == 2
+    assert sum(text in printed for _, _, text in BATCHES[0]) == 2 and "Storm vs Spark" in printed
