@@ -83,7 +83,7 @@ def learn(texts_and_labels: DataFrame, models: int = MODELS, positives: int = PO
 
     ``texts_and_labels`` has ``text`` and ``toxic`` (1, 0 or null).  Rows with 1 are the
     positive examples; a sample of all rows is the unlabelled side, and 0 is used for nothing but the
-    share of toxic texts.  Each classifier learns from its own random rows, ``positives`` and
+    share of toxic texts.  Each classifier learns from its own random texts, copies counting once, ``positives`` and
     ``unlabelled`` at most, so learning costs the same for any corpus.
     The result is empty if no row has 1.
     """
@@ -99,7 +99,7 @@ def learn(texts_and_labels: DataFrame, models: int = MODELS, positives: int = PO
 
     toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) & draw("toxic", 2 * models * positives / counts[0])
     drawn = (rows.select("text", toxic.alias("toxic"), draw("any", 2 * models * unlabelled / counts[2]).alias("any"), F.xxhash64("text").alias("order"))
-             .where("toxic or any"))
+             .where("toxic or any").groupBy("text").agg(F.max("toxic").alias("toxic"), F.max("any").alias("any"), F.first("order").alias("order")))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["order", "text"])
