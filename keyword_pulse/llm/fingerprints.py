@@ -22,7 +22,7 @@ from keyword_pulse.llm.common import slices, texts
 #: Words in a shingle, bins in a fingerprint, bits in a bin.
 SHINGLE, BINS, BITS = 5, 512, 4
 #: Word hashes that a worker keeps; beyond it starts anew.
-KEPT = 500_000
+KEPT = 1_000_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,7 +88,9 @@ def add_fingerprints(rows: DataFrame, columns: Mapping[str, str], keep: list[str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         maker = Fingerprinter()
         for batch in slices(batches, next(iter(columns))):
-            made = [pa.array([maker.fingerprint(t) for t in texts(batch.column(c))], pa.string()) for c in columns]
+            found = {c: texts(batch.column(c)) for c in columns}
+            prints = {t: maker.fingerprint(t) for t in set().union(*found.values())}  # equal texts once
+            made = [pa.array([prints[t] for t in column], pa.string()) for column in found.values()]
             yield pa.record_batch([*(batch.column(k) for k in keep), *made], [*keep, *columns.values()])
 
     kinds = [f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keep]
