@@ -6,8 +6,8 @@
     python -m keyword_pulse list
 
 ``track`` streams landed post files (Parquet or JSON lines) and keeps the
-per-keyword state, log lines and routes up to date; with no keywords it
-follows a one-in-ten sample of the feed.  ``report`` prints the all-time
+per-keyword state, log lines and routes up to date.  Keywords narrow the feed
+to posts about them first; without any it follows a one-in-ten sample.  ``report`` prints the all-time
 keyword report over a folder of Parquet tables.  ``run`` runs one of the
 named jobs of :mod:`keyword_pulse.plans` (``list`` shows them) and shows or
 writes its result.
@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
         posts = read_posts(spark, args.source, format=args.format, streaming=True, max_files_per_trigger=args.max_files)
         trigger = {"availableNow": True} if args.once else None
         q = jobs.start_tracking_job(
-            posts, args.job_name, KeywordList.of(args.keywords), args.out, args.checkpoint, style=args.style, trigger=trigger
+            posts, args.job_name, KeywordList.of(args.keywords), args.out, args.checkpoint, style=args.style, track=bool(args.keywords), trigger=trigger
         )
         q.awaitTermination()
         return 0 if q.exception() is None else 1

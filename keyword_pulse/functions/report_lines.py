@@ -12,8 +12,6 @@ SNAPSHOT_TEMPLATE = "Score of %s: %d"
 RATING_TEMPLATE = "Rating of %s: pos %d, neg %d"
 UNMATCHED_PREFIX = "Keywords were not found in the tweet: "
 
-STYLES: tuple[str, ...] = ("mentions", "score", "rating")
-
 
 def mentions_line(keyword: Column, mentions: Column) -> Column:
     return F.format_string(MENTIONS_TEMPLATE, keyword, mentions)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon, sentiment
-from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered
+from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered, string_array, utc_date
 from keyword_pulse.operators.keywords import Keywords, keyword_frame, tag_keyword, with_computed
 
 REPORT_COLUMNS: tuple[str, ...] = ("keyword", "mentions", "score", "positive", "negative")
@@ -182,27 +182,46 @@ def match_coverage(posts: DataFrame, keywords: Keywords = None) -> DataFrame:
     )
 
 
+def list_matches(posts: DataFrame, lists: Sequence[tuple[int, KeywordList]], lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """``sentiment, list_id, found``: the list's keywords in the post's text, in list order.
+
+    One row per post and list that matches; other posts are not rated.  Each distinct keyword is searched
+    once per post, however many lists hold it.
+    """
+    lists = [(lid, list(kws)) for lid, kws in lists if len(kws) > 0]
+    if not lists:
+        return posts.sparkSession.createDataFrame([], "sentiment string, list_id bigint, found array<string>")
+    t = F.col("text")
+    distinct = dict.fromkeys(k for _, kws in lists for k in kws)
+    present = F.array_compact(F.array(*[F.when(t.contains(F.lit(k)), F.lit(k)) for k in distinct]))
+    searched = with_computed(posts.select(lowered("text").alias("text")), _present=present).where(F.size("_present") > 0)
+    matches = F.array(
+        *[F.struct(F.lit(lid).cast("bigint").alias("list_id"), F.array_intersect(string_array(kws), F.col("_present")).alias("found")) for lid, kws in lists]
+    )
+    rated = with_computed(searched, sentiment=sentiment(t, lexicon))
+    return rated.select("sentiment", F.inline(matches)).where(F.size("found") > 0)
+
+
 def multi_list_report(
     posts: DataFrame, lists: Sequence[tuple[int, KeywordList]], lexicon: Lexicon = DEFAULT_LEXICON
 ) -> DataFrame:
     """The keyword report for several keyword lists over one pass of the feed.
 
-    Each row is lowered and rated once; every list tags it independently and
-    the (list, keyword) pairs it matches are generated right before the
-    partial aggregation, so at most one small row per list leaves the stage.
+    Every list tags a post independently; only posts that some list matches are rated.
     """
-    lists = [(lid, kws) for lid, kws in lists if len(kws) > 0]
-    if not lists:
-        return posts.sparkSession.createDataFrame(
-            [], "list_id bigint, keyword string, mentions bigint, score bigint, positive bigint, negative bigint"
-        )
-    t = F.col("_t")
-    base = posts.select(lowered("text").alias("_t")).select("_t", sentiment(t, lexicon).alias("sentiment"))
-    tags = F.array(
-        *[F.struct(F.lit(lid).cast("bigint").alias("list_id"), first_keyword(t, list(kws)).alias("keyword")) for lid, kws in lists]
-    )
-    tagged = base.select("sentiment", F.inline(tags)).where(F.col("keyword").isNotNull())
-    return tagged.groupBy("list_id", "keyword").agg(*report_measures(1))
+    first = list_matches(posts, lists, lexicon).select("list_id", F.col("found")[0].alias("keyword"), "sentiment")
+    return first.groupBy("list_id", "keyword").agg(*report_measures(1))
+
+
+def keyword_overlap_report(posts: DataFrame, lists: Sequence[tuple[int, KeywordList]]) -> DataFrame:
+    """``list_id, keyword, contained_keyword, posts``: which keywords lose posts to earlier ones.
+
+    A post is credited to the first keyword of the list that it contains;
+    ``posts`` counts those credited to ``keyword`` that contain
+    ``contained_keyword``, which may be the same.
+    """
+    pairs = list_matches(posts, lists).select("list_id", F.col("found")[0].alias("keyword"), F.explode("found").alias("contained_keyword"))
+    return pairs.groupBy("list_id", "keyword", "contained_keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def custom_lexicon_report(
@@ -242,10 +261,30 @@ def custom_lexicon_report(
     )
 
 
-def keyword_counts_with_rating(posts: DataFrame, keywords: Keywords = None, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
-    """``keyword, mentions, positive, negative`` for every configured keyword, zeros filled."""
-    report = keyword_report(posts, keywords, lexicon)
-    return keyword_frame(posts, keywords).join(report, "keyword", "left").select(
-        "keyword",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("mentions", "positive", "negative")],
+def keyword_report_distinct(posts: DataFrame, keywords: Keywords = None, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """The keyword report with copies and redeliveries of a post (equal ``post_id``) counted once.
+
+    Copies are merged per task before the one shuffle on post and keyword, so a
+    post delivered many times costs no more than any other.
+    """
+    rated = rated_posts(posts.select("post_id", "text"), keywords, lexicon)
+    once = rated.groupBy("keyword", "post_id").agg(F.max(_is(POSITIVE)).alias("positive"), F.max(_is(NEGATIVE)).alias("negative"))
+    n = F.count(F.lit(1))
+    return once.groupBy("keyword").agg(
+        n.alias("mentions"), (n + F.lit(1)).alias("score"), F.count_if("positive").alias("positive"), F.count_if("negative").alias("negative")
+    )
+
+
+def late_arrivals_report(posts: DataFrame, keywords: Keywords = None) -> DataFrame:
+    """``day, keyword, mentions, late, max_delay_us`` per UTC day of posting.
+
+    ``late`` counts tagged posts received on a later day; the longest delay is
+    negative if all were received before they were posted.  Rows without a posting time are left out.
+    """
+    tagged = tag_keyword(posts.where(F.col("created_at").isNotNull()).select("created_at", "received_at", "text"), keywords)
+    day = utc_date(F.col("created_at"))
+    return tagged.groupBy(day.alias("day"), "keyword").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if(utc_date(F.col("received_at")) > day).alias("late"),
+        F.max(F.unix_micros("received_at") - F.unix_micros("created_at")).alias("max_delay_us"),
     )

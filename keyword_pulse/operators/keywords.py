@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
-from keyword_pulse.functions.text import contains_any, first_keyword_array, lowered, string_array
+from keyword_pulse.functions.text import first_keyword_array, lowered, string_array
 
 Keywords = KeywordList | Iterable[str] | None
 
@@ -107,7 +107,3 @@ def keyword_frame(posts: DataFrame, keywords: Keywords = None) -> DataFrame:
     kws = list(as_keyword_list(keywords))
     spark = posts.sparkSession
     return spark.range(1).select(F.explode(string_array(kws)).alias("keyword"))
-
-
-def has_any_keyword(lowered_text: Column, keywords: Keywords = None) -> Column:
-    return contains_any(lowered_text, as_keyword_list(keywords))

@@ -45,6 +45,25 @@ def consensus_labels(post_labels: DataFrame) -> DataFrame:
     )
 
 
+def stem_label_report(posts: DataFrame, post_labels: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """How human judges rate the posts that contain each stem, one row per stem.
+
+    ``posts`` counts distinct posts with a consensus, ``judged_positive``,
+    ``judged_negative`` and ``judged_neutral`` those with that consensus.
+    """
+    polarity = {stem: POSITIVE for stem in lexicon.positive} | {stem: NEGATIVE for stem in lexicon.negative}
+    text = F.col("_low")
+    low = with_computed(posts.select("post_id", "text"), _low=lowered("text"))
+    held = F.array_compact(F.array(*[F.when(text.contains(F.lit(stem)), F.lit(stem)) for stem in polarity]))
+    found = low.select("post_id", F.explode(held).alias("stem")).dropDuplicates()
+    judged = found.join(consensus_labels(post_labels), "post_id").groupBy("stem").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.count_if(F.col("consensus") == s).alias(f"judged_{s}") for s in SENTIMENTS]
+    )
+    stems = posts.sparkSession.createDataFrame(list(polarity.items()), "stem string, polarity string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("posts", *[f"judged_{s}" for s in SENTIMENTS])]
+    return stems.join(judged, "stem", "left").select("stem", "polarity", *counts)
+
+
 def labelled_posts(posts: DataFrame, post_labels: DataFrame) -> DataFrame:
     """``post_id, text, consensus`` for distinct posts with text and consensus.
 

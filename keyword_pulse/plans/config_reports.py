@@ -64,6 +64,23 @@ def multi_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.multi_list_report(posts, _tracking_lists(spark, tables_dir))
 
 
+KEYWORD_OVERLAP_REPORT_SQL = f"""
+WITH v AS ({_VALIDATED_LISTS}),
+kw AS (SELECT list_id, unnest(kws) AS keyword, generate_subscripts(kws, 1) AS rank FROM v WHERE status = 'ok'),
+p AS (SELECT row_number() OVER () AS rid, t FROM ({RATED_FEED})),
+hits AS (SELECT p.rid, kw.list_id, kw.keyword AS contained_keyword, kw.rank FROM p JOIN kw ON contains(p.t, kw.keyword)),
+credited AS (SELECT rid, list_id, arg_min(contained_keyword, rank) AS keyword FROM hits GROUP BY rid, list_id)
+SELECT list_id, keyword, contained_keyword, count(*) AS posts
+FROM hits JOIN credited USING (rid, list_id) GROUP BY ALL
+"""
+
+
+def keyword_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every valid keyword list, how many posts each keyword takes from later ones."""
+    posts = read_table(spark, tables_dir, "feed_posts", ["text"])
+    return agg.keyword_overlap_report(posts, _tracking_lists(spark, tables_dir))
+
+
 def _lexicons(spark: SparkSession, tables_dir: str):
     return config.load_lexicons(read_table(spark, tables_dir, "sentiment_stems"))
 

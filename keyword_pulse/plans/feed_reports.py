@@ -51,6 +51,34 @@ def keyword_report_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.keyword_report_by(_feed(spark, tables_dir, "lang", "text"), ["lang"], KeywordList.default())
 
 
+KEYWORD_REPORT_DISTINCT_SQL = f"""
+WITH r AS ({RATED_FEED})
+SELECT keyword, count(DISTINCT post_id) AS mentions, count(DISTINCT post_id) + 1 AS score,
+       count(DISTINCT post_id) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(DISTINCT post_id) FILTER (WHERE sentiment = 'negative') AS negative
+FROM r WHERE keyword IS NOT NULL GROUP BY keyword
+"""
+
+
+def keyword_report_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report counting distinct posts, so that redeliveries don't inflate it."""
+    return agg.keyword_report_distinct(_feed(spark, tables_dir, "post_id", "text"), KeywordList.default())
+
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+WITH r AS (SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
+                  CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrived FROM ({RATED_FEED}))
+SELECT day, keyword, count(*) AS mentions, count(*) FILTER (WHERE arrived > day) AS late,
+       max(epoch_us(received_at) - epoch_us(created_at)) AS max_delay_us
+FROM r WHERE keyword IS NOT NULL AND created_at IS NOT NULL GROUP BY day, keyword
+"""
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late posts and the longest delay per posting day and keyword, to size watermarks."""
+    return agg.late_arrivals_report(_feed(spark, tables_dir, "created_at", "received_at", "text"), KeywordList.default())
+
+
 KEYWORD_COUNTS_SQL = f"""
 WITH r AS ({RATED_FEED}),
 k(keyword) AS (VALUES ('spark'), ('storm'), ('big data'), ('flink'))

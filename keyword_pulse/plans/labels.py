@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyword_pulse.functions.lexicon import DEFAULT_NEGATIVE_STEMS, DEFAULT_POSITIVE_STEMS
 from keyword_pulse.operators import labels
-from keyword_pulse.plans.sql import lower_sql, sentiment
+from keyword_pulse.plans.sql import lower_sql, quote, sentiment
 from keyword_pulse.sources.posts import read_table
 
 CONSENSUS_SQL = """
@@ -41,6 +42,31 @@ def lexicon_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.lexicon_vs_labels(posts, judged)
 
 
+_STEMS = ", ".join(
+    f"({quote(stem)}, '{polarity}')"
+    for polarity, stems in (("positive", DEFAULT_POSITIVE_STEMS), ("negative", DEFAULT_NEGATIVE_STEMS))
+    for stem in stems
+)
+STEM_LABEL_REPORT_SQL = f"""
+WITH c AS ({CONSENSUS_SQL}),
+s(stem, polarity) AS (VALUES {_STEMS}),
+p AS (SELECT post_id, {lower_sql('text')} AS t FROM feed_posts),
+m AS (SELECT DISTINCT p.post_id, s.stem FROM p JOIN s ON contains(p.t, s.stem)),
+j AS (SELECT m.stem, c.consensus FROM m JOIN c USING (post_id))
+SELECT s.stem, s.polarity, count(j.consensus) AS posts,
+       count(*) FILTER (WHERE j.consensus = 'positive') AS judged_positive,
+       count(*) FILTER (WHERE j.consensus = 'negative') AS judged_negative,
+       count(*) FILTER (WHERE j.consensus = 'neutral') AS judged_neutral
+FROM s LEFT JOIN j ON j.stem = s.stem GROUP BY s.stem, s.polarity
+"""
+
+
+def stem_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Human consensus of the posts containing each default stem, to find stems that mislead."""
+    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"])
+    return labels.stem_label_report(posts, read_table(spark, tables_dir, "post_labels"))
+
+
 def learned_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment of every distinct post from a model trained on consensus labels
     (held-out posts excluded from training)."""

@@ -139,3 +139,17 @@ def feed_notice_counts(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("corrupt")).alias("corrupt"),
         F.count_if(other).alias("other"),
     )
+
+
+def privacy_notices(parsed: DataFrame) -> DataFrame:
+    """Deletion and location-removal notices: ``notice, post_id, user_id, up_to_post_id``.
+
+    An id that is absent or no JSON integer is null.
+    """
+    asked = parsed.where(~F.col("corrupt") & F.col("notice").isin("delete", "scrub_geo"))
+    v = F.try_parse_json("line")
+    ids = [
+        F.when(_json_type(v, m).isin(*_INTEGRAL), F.try_variant_get(v, f"$.{m}", "bigint")).alias(m)
+        for m in ("post_id", "user_id", "up_to_post_id")
+    ]
+    return asked.select("notice", *ids)

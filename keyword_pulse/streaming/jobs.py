@@ -518,6 +518,17 @@ LINES_SCHEMA = T.StructType(
 )
 
 
+DELIVERED_SCHEMA = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("keyword", T.StringType()),
+        T.StructField("sentiment", T.StringType()),
+    ]
+)
+
+
 def start_tracking_job(
     posts: DataFrame,
     job_name: str,
@@ -537,7 +548,8 @@ def start_tracking_job(
     With an empty keyword list the job follows a repeatable sample of the
     feed (``sample_fraction``) and logs every sampled post as unmatched.
     With ``track`` it first keeps only posts about some keyword (every term
-    of a keyword present, any order); tagging is unchanged by that.
+    of a keyword present, any order); tagging is unchanged by that.  The posts
+    kept go to ``delivered/`` with their lowered text, keyword and sentiment.
 
     ``per_post``: per tagged post the line ``<keyword> references: <n>``, per
     rated post ``Rating of <keyword>: pos <p>, neg <n>``, per unmatched post
@@ -598,6 +610,8 @@ def start_tracking_job(
             ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("keyword", "batch_id").parquet(
                 f"{out}/routes"
             )
+        if track:
+            _overwrite(searched.select(*DELIVERED_SCHEMA.names), f"{out}/delivered/batch_id={batch_id}")
         _overwrite(per_post, f"{out}/lines/batch_id={batch_id}")
         state.write(new_state, batch_id)
 
@@ -609,6 +623,17 @@ def read_tracking_state(spark: SparkSession, out: str) -> DataFrame:
     return VersionedTable(spark, f"{out}/state", STATE_SCHEMA).latest()
 
 
+def read_tracking_report(spark: SparkSession, out: str) -> DataFrame:
+    """The keyword report of all posts that the job has seen."""
+    seen = read_tracking_state(spark, out).where(F.col("mentions") > 0)
+    return seen.withColumn("score", F.col("mentions") + F.lit(1)).select(*REPORT_SCHEMA.names)
+
+
+def read_delivered(spark: SparkSession, out: str) -> DataFrame:
+    """Every post that passed the tracking filter; ``keyword`` is null where its terms only stand apart."""
+    return spark.read.schema(DELIVERED_SCHEMA).parquet(f"{out}/delivered").select(*DELIVERED_SCHEMA.names)
+
+
 def read_tracking_lines(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(f"{out}/lines")
 
