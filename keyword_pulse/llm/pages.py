@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -34,26 +35,52 @@ MAIN = {"article", "main"}
 ENDED_BY = {"p": {"p", "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article", "pre", "blockquote", "hr"},
             "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "option": {"option"}}
-#: Words in a class, id or role that mark what isn't part of the article.
+#: Whole classes, ids and roles that mark what isn't part of the article.
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
          "consent", "contentinfo", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
-         "popup", "promo", "promoted", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+         "popup", "promo", "promoted", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
+         "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "adsbygoogle", "comment-form", "comment-list", "comments-area",
+         "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice", "footer-menu", "main-menu", "main-nav", "main-navigation",
+         "nav-menu", "newsletter-form", "newsletter-signup", "page-footer", "related-articles", "related-posts", "search-form",
+         "share-buttons", "site-footer", "site-nav", "site-navigation", "social-links", "social-share"}
+#: Elements whose id is a link target and marks nothing.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)(?:>|\Z))""", re.S)
-_NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
 class _Element:
-    __slots__ = ("dropped", "first", "main", "parts", "tag")
+    __slots__ = ("dropped", "first", "holds_main", "main", "marked", "parts", "tag")
 
-    def __init__(self, tag: str, first: int, dropped: bool, main: bool) -> None:
-        self.tag, self.first, self.dropped, self.main, self.parts = tag, first, dropped, main, [tag]
+    def __init__(self, tag: str, first: int, dropped: bool, main: bool, marked: bool) -> None:
+        self.tag, self.first, self.dropped, self.main, self.marked, self.parts = tag, first, dropped, main, marked, [tag]
+        self.holds_main = tag == "main"
 
 
-def _marked(attributes: str) -> bool:
-    words = {w for found in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", found.lower())}
-    return not words.isdisjoint(MARKS) or bool(_HIDDEN.search(attributes))
+def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is hidden, and whether its class, id or role is one of ``MARKS``."""
+    hidden = marked = False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and _NOT_SHOWN.search(value):
+            hidden = True
+        elif name in ("class", "role") or name == "id" and tag not in HEADINGS:
+            marked = marked or not MARKS.isdisjoint(value.strip("\"'").lower().split())
+    return hidden, marked
+
+
+def _unmarked(blocks: list[tuple[str, bool]], marked: list[tuple[int, int]], articles: list[tuple[int, int]]) -> list[bool]:
+    """Which blocks stay when marked subtrees go, but none that is or holds the longest article."""
+    ends = [0, *accumulate(len(text) for text, _ in blocks)]
+    longest = max(articles, key=lambda a: ends[a[1]] - ends[a[0]], default=(-1, -1))
+    depth = [0] * (len(blocks) + 1)
+    for first, end in marked:
+        if not first <= longest[0] < longest[1] <= end:
+            depth[first] += 1
+            depth[end] -= 1
+    return [not d for d in accumulate(depth[:-1])]
 
 
 def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
@@ -64,7 +91,9 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
     """
     blocks: list[tuple[str, bool]] = []
     subtrees: list[tuple[int, int, int]] = []
-    open_ = [_Element("", 0, False, False)]
+    marked: list[tuple[int, int]] = []
+    articles: list[tuple[int, int]] = []
+    open_ = [_Element("", 0, False, False, False)]
     line: list[str] = []
 
     def end_block() -> None:
@@ -84,8 +113,14 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
             return
         value = xxhash.xxh64_intdigest("\x01".join(element.parts)) >> 1
         open_[-1].parts.append(f"\x02{value:x}")
-        if not element.main and len(blocks) > element.first:
-            subtrees.append((value, element.first, len(blocks)))
+        if len(blocks) > element.first:
+            open_[-1].holds_main |= element.holds_main
+            if element.marked and not element.holds_main:
+                marked.append((element.first, len(blocks)))
+            if element.tag == "article":
+                articles.append((element.first, len(blocks)))
+            if not element.main:
+                subtrees.append((value, element.first, len(blocks)))
 
     at = 0
     while tag := _TAG.search(page, at):
@@ -111,8 +146,9 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
                     close()
                 top = open_[-1]
                 main = top.main or name in MAIN
-                dropped = top.dropped or name in DROPPED or name == "header" and not main or name != "body" and _marked(tag[3])
-                open_.append(_Element(name, len(blocks), dropped, main))
+                hidden, named = _marks(name, tag[3]) if tag[3] and name not in ("html", "body") else (False, False)
+                dropped = top.dropped or name in DROPPED or name == "header" and not main or hidden
+                open_.append(_Element(name, len(blocks), dropped, main, named))
                 if name in RAW:
                     end = re.compile(f"</{re.escape(name)}", re.I).search(page, at)
                     line.append(page[at:end.start() if end else len(page)])
@@ -121,7 +157,12 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
     while len(open_) > 1:
         close()
     end_block()
-    return blocks, subtrees
+    if not marked:
+        return blocks, subtrees
+    stays = _unmarked(blocks, marked, articles)
+    places = [0, *accumulate(stays)]
+    return ([block for block, stay in zip(blocks, stays, strict=True) if stay],
+            [(value, places[first], places[end]) for value, first, end in subtrees if places[first] < places[end]])
 
 
 def main_text(page: str, template: set[int]) -> str:

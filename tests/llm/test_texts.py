@@ -39,6 +39,17 @@ def test_main_text_of_a_marked_article():
     assert pages.main_text("<p>a<script>never closed", set()) == "a" and pages.main_text("<" * 50_000, set()).startswith("<")
 
 
+def test_marks_never_take_the_article():
+    for page in ('<div class="content-sidebar-wrap"><main><article>story</article></main></div>',
+                 '<div class="sidebar"><article>story</article></div>', '<article class="has-sidebar promo">story</article>',
+                 '<div id=menu><main>story</main></div><div class="wide AD">buy</div>',
+                 '<article>story</article><div class="related"><article>more</article></div>'):
+        assert pages.main_text(page, set()) == "story"
+    inside = """<article><h2 id="search-engines">a</h2><h2 id="search">b</h2><section id="related-work">c</section><p title="a hidden gem">d</p>
+    <p data-x="style=display:none">e</p><p class=hidden-gem>f</p><p HIDDEN>no</p><p style='color:red; display: none'>no</p><p class='x share'>no</p></article>"""
+    assert pages.main_text(inside, set()) == "a\nb\nc\nd\ne\nf"
+
+
 def test_site_template_goes_and_quoted_paragraphs_stay(spark):
     plain = [(i, "https://a.example/x", f"<body><div><p>Welcome to our site</p><p>Call us</p></div><p>story {i}</p></body>", "x") for i in range(12)]
     marked = [(100 + i, "http://u@B.example:80/", f"<main><p>a saying</p><p>story {i}</p></main>", "x") for i in range(12)]
