@@ -31,6 +31,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that hold the main text where a page has them.
 MAIN = {"article", "main"}
+#: Elements that, in a main element, are its own text even if many pages quote them.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption"}
 #: Elements that an open element of the same row ends.
 ENDED_BY = {"p": {"p", "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article", "pre", "blockquote", "hr"},
             "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -71,10 +73,15 @@ def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
     return hidden, marked
 
 
-def _unmarked(blocks: list[tuple[str, bool]], marked: list[tuple[int, int]], articles: list[tuple[int, int]]) -> list[bool]:
+def _sizes(blocks: list[tuple[str, bool]]) -> list[int]:
+    """Characters before each block, and of all."""
+    return [0, *accumulate(len(text) for text, _ in blocks)]
+
+
+def _unmarked(blocks: list[tuple[str, bool]], marked: list[tuple[int, int]], mains: list[tuple[str, int, int]]) -> list[bool]:
     """Which blocks stay when marked subtrees go, but none that is or holds the longest article."""
-    ends = [0, *accumulate(len(text) for text, _ in blocks)]
-    longest = max(articles, key=lambda a: ends[a[1]] - ends[a[0]], default=(-1, -1))
+    before = _sizes(blocks)
+    longest = max(((first, end) for tag, first, end in mains if tag == "article"), key=lambda a: before[a[1]] - before[a[0]], default=(-1, -1))
     depth = [0] * (len(blocks) + 1)
     for first, end in marked:
         if not first <= longest[0] < longest[1] <= end:
@@ -87,12 +94,13 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
     """The text blocks of a page and its subtrees.
 
     A block is ``(text, whether it is in a main element)``, without those that tags and class names rule
-    out.  A subtree outside main elements is ``(hash of tags and text, first block, block behind the last)``.
+    out.  A subtree is ``(hash of tags and text, first block, block behind the last)``.  Single paragraphs of main
+    elements are left out, and so is what holds a main element with most of the page's text.
     """
     blocks: list[tuple[str, bool]] = []
     subtrees: list[tuple[int, int, int]] = []
     marked: list[tuple[int, int]] = []
-    articles: list[tuple[int, int]] = []
+    mains: list[tuple[str, int, int]] = []
     open_ = [_Element("", 0, False, False, False)]
     line: list[str] = []
 
@@ -117,9 +125,9 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
             open_[-1].holds_main |= element.holds_main
             if element.marked and not element.holds_main:
                 marked.append((element.first, len(blocks)))
-            if element.tag == "article":
-                articles.append((element.first, len(blocks)))
-            if not element.main:
+            if element.tag in MAIN:
+                mains.append((element.tag, element.first, len(blocks)))
+            if not element.main or element.tag not in PROSE:
                 subtrees.append((value, element.first, len(blocks)))
 
     at = 0
@@ -157,21 +165,27 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
     while len(open_) > 1:
         close()
     end_block()
-    if not marked:
-        return blocks, subtrees
-    stays = _unmarked(blocks, marked, articles)
-    places = [0, *accumulate(stays)]
-    return ([block for block, stay in zip(blocks, stays, strict=True) if stay],
-            [(value, places[first], places[end]) for value, first, end in subtrees if places[first] < places[end]])
+    if marked:
+        stays = _unmarked(blocks, marked, mains)
+        places = [0, *accumulate(stays)]
+        blocks = [block for block, stay in zip(blocks, stays, strict=True) if stay]
+        subtrees, mains = ([(name, places[first], places[end]) for name, first, end in found if places[first] < places[end]]
+                           for found in (subtrees, mains))
+    before = _sizes(blocks)
+    most = [(end - first, first, end) for _, first, end in mains if 2 * (before[end] - before[first]) > before[-1]]
+    if most:
+        _, start, stop = min(most)
+        subtrees = [(value, first, end) for value, first, end in subtrees if not first <= start < stop <= end]
+    return blocks, subtrees
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The blocks in main elements; on a page without any, all blocks outside ``template`` subtrees."""
+    """The blocks outside ``template`` subtrees; where main elements hold most of that text, theirs alone."""
     blocks, subtrees = read_page(page)
-    if any(main for _, main in blocks):
-        return "\n".join(text for text, main in blocks if main)
     gone = {i for value, first, end in subtrees if value in template for i in range(first, end)}
-    return "\n".join(text for i, (text, _) in enumerate(blocks) if i not in gone)
+    left = [block for i, block in enumerate(blocks) if i not in gone]
+    inside = [text for text, main in left if main]
+    return "\n".join(inside if 2 * sum(map(len, inside)) > _sizes(left)[-1] else [text for text, _ in left])
 
 
 def host_of(url: Column) -> Column:
@@ -205,9 +219,9 @@ def extract_main_text(pages: DataFrame, least: int = PAGES, share: float = SHARE
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and comments go by their tags and class names.
-    Where a page marks its article, the rest of its text is the article, so a paragraph that many
-    articles quote stays.  Elsewhere, subtrees that recur on at least ``least`` pages and a ``share`` of the pages
-    of a host go as its template.
+    Subtrees that recur on at least ``least`` pages and a ``share`` of the pages of a host go as its template; a
+    single paragraph that many articles quote stays.  Where article and main elements then hold most of the
+    text that is left, the rest goes too.
 
     White space in a block becomes one space, and blocks are joined by a line feed.  Null or
     empty pages have the empty text; a null address is a host of its own;

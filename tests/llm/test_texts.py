@@ -61,6 +61,16 @@ def test_site_template_goes_and_quoted_paragraphs_stay(spark):
     assert pages.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_template_goes_from_articles_and_teasers_never_replace_the_story(spark):
+    notice = [(i, "https://a.example", f"<article><h1>title {i}</h1><div><p>Write to our editors</p></div><p>story {i}</p></article>") for i in range(12)]
+    teasers = [(100 + i, "https://b.example", f"<div><p>a story of some length {i}</p></div><div><article>read on</article><article>look</article></div>")
+               for i in range(12)]
+    single = [(200, "https://c.example", "<div><p>a story of some length</p></div><article>read on</article>")]
+    found = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(notice + teasers + single, "page_id long, url string, html string")).collect()}
+    assert found == ({i: f"title {i}\nstory {i}" for i in range(12)} | {100 + i: f"a story of some length {i}" for i in range(12)}
+                     | {200: "a story of some length\nread on"})
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults here are made-up words with changing ends."""
     rng = random.Random(9)
