@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.llm.common import checkpointed, slices, texts
 
-#: A subtree is part of the template if it stands on so many pages of its host, and on this share of them.
-PAGES, SHARE = 10, 0.1
-#: Template subtrees of all hosts up to which they are broadcast; beyond it, pages are joined by host.
+#: A subtree is part of the template if it stands on so many different pages of its host.
+PAGES = 10
+#: Template subtrees of all hosts up to which they are broadcast; beyond it, pages are joined with theirs.
 BROADCAST = 1_000_000
 
 #: Elements whose content is never part of the main text.
@@ -90,11 +90,11 @@ def _unmarked(blocks: list[tuple[str, bool]], marked: list[tuple[int, int]], mai
     return [not d for d in accumulate(depth[:-1])]
 
 
-def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
+def read_page(page: str, host: str = "") -> tuple[list[tuple[str, bool]], list[tuple[int, int, int]]]:
     """The text blocks of a page and its subtrees.
 
     A block is ``(text, whether it is in a main element)``, without those that tags and class names rule
-    out.  A subtree is ``(hash of tags and text, first block, block behind the last)``.  Single paragraphs of main
+    out.  A subtree is ``(hash of host, tags and text, first block, block behind the last)``.  Single paragraphs of main
     elements are left out, and so is what holds a main element with most of the page's text.
     """
     blocks: list[tuple[str, bool]] = []
@@ -103,6 +103,7 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
     mains: list[tuple[str, int, int]] = []
     open_ = [_Element("", 0, False, False, False)]
     line: list[str] = []
+    seed = xxhash.xxh64_intdigest(host)
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(line)).split())
@@ -119,7 +120,7 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
         if element.tag in INLINE:
             open_[-1].parts += element.parts[1:]
             return
-        value = xxhash.xxh64_intdigest("\x01".join(element.parts)) >> 1
+        value = xxhash.xxh64_intdigest("\x01".join(element.parts), seed) >> 1
         open_[-1].parts.append(f"\x02{value:x}")
         if len(blocks) > element.first:
             open_[-1].holds_main |= element.holds_main
@@ -179,9 +180,9 @@ def read_page(page: str) -> tuple[list[tuple[str, bool]], list[tuple[int, int, i
     return blocks, subtrees
 
 
-def main_text(page: str, template: set[int]) -> str:
+def main_text(page: str, template: Set[int], host: str = "") -> str:
     """The blocks outside ``template`` subtrees; where main elements hold most of that text, theirs alone."""
-    blocks, subtrees = read_page(page)
+    blocks, subtrees = read_page(page, host)
     gone = {i for value, first, end in subtrees if value in template for i in range(first, end)}
     left = [block for i, block in enumerate(blocks) if i not in gone]
     inside = [text for text, main in left if main]
@@ -193,50 +194,58 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, least: int = PAGES, share: float = SHARE) -> DataFrame:
-    """``host`` and ``template``, the hashes of subtrees that recur on many of its pages.
-
-    ``pages`` has ``host`` and ``html``.  A subtree counts once a page.  As each one stands on a
-    fixed share of the pages, a host has a bounded number.
-    """
+def _subtrees(pages: DataFrame) -> DataFrame:
+    """``value``, the hash of each subtree, with the ``text`` hash and the ``page`` of the page that has it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            hosts, values = [], []
-            for host, page in zip(batch.column("host").to_pylist(), texts(batch.column("html")), strict=True):
-                found = {-1} | {value for value, _, _ in read_page(page)[1]}  # -1 counts the pages
-                hosts += [host] * len(found)
+            rows, values, read = [], [], []
+            for row, (host, page) in enumerate(zip(batch.column("host").to_pylist(), texts(batch.column("html")), strict=True)):
+                blocks, subtrees = read_page(page, host)
+                found = {value for value, _, _ in subtrees}
+                rows += [row] * len(found)
                 values += found
-            yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(values, pa.int64())], ["host", "value"])
+                read += [xxhash.xxh64_intdigest("\n".join(text for text, _ in blocks)) >> 1] * len(found)
+            yield pa.record_batch([pa.array(values, pa.int64()), pa.array(read, pa.int64()), batch.column("page").take(pa.array(rows, pa.int64()))],
+                                  ["value", "text", "page"])
+
+    return pages.select("host", "html", "page").mapInArrow(run, "value long, text long, page long")
 
-    counts = pages.select("host", "html").mapInArrow(run, "host string, value long").groupBy("host", "value").count()
-    recurring = counts.where(F.col("count") >= least)
-    all_pages = recurring.where("value = -1").select("host", F.col("count").alias("pages"))
-    return (recurring.where("value <> -1").join(all_pages, "host").where(F.col("count") >= share * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("value").alias("template")))
+
+def site_templates(pages: DataFrame, least: int = PAGES) -> DataFrame:
+    """``value``, the hashes of host and subtree of those that recur on ``least`` pages of a host.
+
+    ``pages`` has ``host``, ``html`` and ``page``, a hash of both.  Pages with the same text count once, so copies of a page don't make it a template.
+    """
+    return _subtrees(pages).select("value", "text").distinct().groupBy("value").count().where(F.col("count") >= least).select("value")
 
 
-def extract_main_text(pages: DataFrame, least: int = PAGES, share: float = SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, least: int = PAGES, broadcast: int = BROADCAST) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and comments go by their tags and class names.
-    Subtrees that recur on at least ``least`` pages and a ``share`` of the pages of a host go as its template; a
+    Subtrees that recur on at least ``least`` pages of a host with different texts go as its template; a
     single paragraph that many articles quote stays.  Where article and main elements then hold most of the
     text that is left, the rest goes too.
 
     White space in a block becomes one space, and blocks are joined by a line feed.  Null or
     empty pages have the empty text; a null address is a host of its own;
     repeated rows stay; no pages give no rows; further columns are left out.
+    Up to ``broadcast`` template subtrees are sent to all executors.
     """
-    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
+    rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).withColumn("page", F.xxhash64("host", "html"))
+    found = checkpointed(site_templates(rows, least))
+    small = found.count() <= broadcast
+    sent = pages.sparkSession.sparkContext.broadcast(found.toPandas()["value"].to_numpy() if small else None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frozenset(sent.value.tolist()) if small else frozenset()
         for batch in slices(batches, "html"):
-            templates = batch.column("template").to_pylist()
-            found = [main_text(page, set(template or ())) for page, template in zip(texts(batch.column("html")), templates, strict=True)]
-            yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(found, pa.string())], ["page_id", "url", "text"])
+            own = [known] * len(batch) if small else [frozenset(t or ()) for t in batch.column("template").to_pylist()]
+            made = [main_text(*row) for row in zip(texts(batch.column("html")), own, batch.column("host").to_pylist(), strict=True)]
+            yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(made, pa.string())], ["page_id", "url", "text"])
 
+    if not small:
+        used = _subtrees(rows).select("page", "value").distinct().join(found, "value").groupBy("page").agg(F.collect_list("value").alias("template"))
+        rows = rows.join(used, "page", "left")
     kind = pages.schema["page_id"].dataType.simpleString()
-    found = checkpointed(site_templates(rows, least, share))
-    small = (found.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST
-    return (rows.join(F.broadcast(found) if small else found, "host", "left").select("page_id", "url", "html", "template")
-            .mapInArrow(run, f"page_id {kind}, url string, text string"))
+    return rows.drop("page").mapInArrow(run, f"page_id {kind}, url string, text string")

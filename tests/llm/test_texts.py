@@ -71,6 +71,17 @@ def test_template_goes_from_articles_and_teasers_never_replace_the_story(spark):
                      | {200: "a story of some length\nread on"})
 
 
+def test_template_of_a_large_host_and_copied_pages(spark):
+    """A menu on few of a host's pages is template; a page that stands at many addresses isn't."""
+    menu = "<div><p>Sport</p><p>Weather</p></div>"
+    large = [(i, f"https://a.example/{i}", f"{menu * (i < 12)}<p>story {i}</p>") for i in range(300)]
+    copies = [(1000 + i, f"https://b.example/{i}", f"{menu}<p>one story</p>") for i in range(30)]
+    table = spark.createDataFrame(large + copies, "page_id long, url string, html string")
+    want = {i: f"story {i}" for i in range(300)} | {1000 + i: "Sport\nWeather\none story" for i in range(30)}
+    for broadcast in (pages.BROADCAST, 0):
+        assert {r.page_id: r.text for r in pages.extract_main_text(table, broadcast=broadcast).collect()} == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Insults here are made-up words with changing ends."""
     rng = random.Random(9)
