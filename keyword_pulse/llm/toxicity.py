@@ -83,12 +83,14 @@ def learn(texts_and_labels: DataFrame, models: int = MODELS, positives: int = PO
 
     ``texts_and_labels`` has ``text`` and ``toxic`` (1, 0 or null).  Rows with 1 are the
     positive examples; a sample of all rows is the unlabelled side, and 0 is used for nothing but the
-    share of toxic texts.  Each classifier learns from its own random texts, copies counting once, ``positives`` and
-    ``unlabelled`` at most, so learning costs the same for any corpus.
+    share of toxic texts.  Each classifier learns from its own random texts, ``positives`` and
+    ``unlabelled`` at most, so learning costs the same for any corpus.  Copies count once, in shares and numbers too;
+    of their labels the highest counts.
     The result is empty if no row has 1.
     """
     rows = texts_and_labels.select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    counts = rows.agg(F.count(F.when(F.col("toxic") == 1, 1)), F.count("toxic"), F.count("*")).first()
+    different = rows.groupBy(F.xxhash64("text")).agg(F.max("toxic").alias("toxic"))
+    counts = different.agg(F.count(F.when(F.col("toxic") == 1, 1)), F.count("toxic"), F.count("*")).first()
     if not counts[0]:
         return {}
     prior = min(0.9, counts[0] / counts[1])

@@ -98,6 +98,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert len(scored) > 200 and sum((r.score >= 0.3) == bool(r.truth) for r in scored) / len(scored) > 0.97
 
 
+def test_toxicity_learns_from_all_texts_that_have_many_copies(spark):
+    """The insult is a made-up word."""
+    rng = random.Random(10)
+    rows = [(prose(rng, 20) + " grobnik", 1) for _ in range(12)] * 400 + [(prose(rng, 20), 0) for _ in range(200)]
+    weights = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"), positives=12, unlabelled=300)
+    alone = toxicity.fit_non_negative(sorted({t for t, toxic in rows if toxic}), sorted({t for t, _ in rows}), 12 / 212)
+    assert weights.keys() == alone.keys() and "grobnik " in weights
+    assert all(abs(weights[name] - alone[name]) < 1e-6 for name in alone)
+
+
 def test_toxicity_of_odd_tables(spark):
     docs = documents(spark)
     labels = spark.createDataFrame([(0, None), (None, 1), (1, 0), (1, 0)], "doc_id long, toxic int")
