@@ -8,6 +8,7 @@ loss, and never lets that difference fall below zero.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ BEGINNINGS = (4, 5, 6)
 MODELS, POSITIVES, UNLABELLED = 4, 1000, 3000
 #: A feature is used if toxic texts have it more often than others by so many standard errors.
 SURE = 5.0
-#: Word weights that a worker keeps; beyond it starts anew.
+#: Words whose features a worker keeps; beyond it starts anew.
 KEPT = 500_000
 
 #: Log-odds beyond which scores don't change.
@@ -112,30 +113,31 @@ def learn(texts_and_labels: DataFrame, models: int = MODELS, positives: int = PO
     return {r["name"]: r["total"] / models for r in fitted.groupBy("name").agg(F.sum("weight").alias("total")).collect()}
 
 
-class _Weights(dict):
-    """The weight of each word, worked out when first asked for."""
+class _Known(dict):
+    """The features of each word that have a weight, looked up when first asked for."""
 
     def __init__(self, weights: dict[str, float]) -> None:
         super().__init__()
         self._weights = weights
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) >= KEPT:
             self.clear()
-        found = self[word] = sum(self._weights.get(f, 0.0) for f in word_features(word))
+        found = self[word] = tuple(f for f in word_features(word) if f in self._weights)
         return found
 
 
 def toxic_score(text: Column, weights: dict[str, float]) -> Column:
     """A score from 0 to 1, higher for texts likelier to be toxic.
 
-    Every text is read whole.  Null counts as empty; without weights all scores are practically 0.
+    Every text is read whole, and each of its features counts once, as in learning.  Null counts as empty; without weights all scores are practically 0.
     """
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, bias = _Weights(weights), weights.get("", -_CERTAIN)
+        known, bias = _Known(weights), weights.get("", -_CERTAIN)
         for batch in batches:
-            z = np.array([sum(map(known.__getitem__, set(_WORDS.findall((t or "").lower()))), bias) for t in batch])
+            found = (set().union(*map(known.__getitem__, set(_WORDS.findall((t or "").lower())))) for t in batch)
+            z = np.array([math.fsum((bias, *map(weights.__getitem__, features))) for features in found])
             yield pd.Series(1 / (1 + np.exp(-np.clip(z, -_CERTAIN, _CERTAIN))))
 
     return score(text)

@@ -1,5 +1,6 @@
 """Fingerprints, pages and toxicity."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -108,6 +109,16 @@ def test_toxicity_learns_from_all_texts_that_have_many_copies(spark):
     assert all(abs(weights[name] - alone[name]) < 1e-6 for name in alone)
 
 
+def test_toxicity_counts_each_feature_of_a_text_once(spark):
+    """The words are made up; many of them share a beginning."""
+    weights = {"": -3.0, "grob": 1.0, "grobn": 0.5, "zulpar ": 2.0}
+    texts = ["grob" + end for end in ("", "a grobb grobc", "na grobne GROBNI zulpar zulpar", "x zulpars")] + ["", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in table.withColumn("score", toxicity.toxic_score(F.col("text"), weights)).collect():
+        z = weights[""] + sum(weights.get(f, 0.0) for f in toxicity.text_features(r.text or ""))
+        assert abs(r.score - 1 / (1 + math.exp(-z))) < 1e-12
+
+
 def test_toxicity_of_odd_tables(spark):
     docs = documents(spark)
     labels = spark.createDataFrame([(0, None), (None, 1), (1, 0), (1, 0)], "doc_id long, toxic int")
