@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyword_pulse.llm import bpe, packing, pages, repeats, shards, simhash, toxicity, vectors
+from keyword_pulse.llm import bpe, divergence, packing, pages, repeats, secrets, shards, simhash, toxicity, vectors
 
 #: The score from which a text counts as toxic.
 TOXIC = 0.3
@@ -72,3 +72,43 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links of every vector at a cosine of 0.95 and the group that they lead to."""
     return vectors.link_vectors(_read(spark, tables_dir, "embeddings"), 0.95).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+#: What source_divergence returns for the documents, in DuckDB.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH d AS (SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+                  translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents),
+t AS (SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM d),
+kept AS (SELECT lang, term, count(*) AS total FROM t GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 30),
+groups AS (SELECT DISTINCT lang, source FROM d),
+c AS (SELECT g.lang, g.source, k.term, k.total, coalesce(n.n, 0) AS n
+      FROM groups g JOIN kept k USING (lang) LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM t GROUP BY ALL) n USING (lang, source, term)),
+p AS (SELECT *, 1 + (1000000000 * (n::HUGEINT + 5)) // (sum(n) OVER g + 5 * count(*) OVER g)::HUGEINT AS p,
+             1 + (1000000000 * (total::HUGEINT + 5)) // (sum(total) OVER g + 5 * count(*) OVER g)::HUGEINT AS q
+      FROM c WINDOW g AS (PARTITION BY lang, source)),
+apart AS (SELECT a.lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value FROM p a JOIN p b USING (lang, term) WHERE a.source <> b.source GROUP BY ALL),
+parts AS (SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(x.value, 0)::BIGINT AS value
+          FROM groups a JOIN groups b ON a.lang = b.lang AND a.source <> b.source LEFT JOIN apart x ON x.lang = a.lang AND x.source = a.source AND x.item = b.source
+          UNION ALL SELECT lang, source, 'term', term, (p - q)::BIGINT FROM p WHERE n > 0 AND p > q),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank FROM parts)
+SELECT * FROM ranked WHERE part = 'pair' OR rank <= 50
+"""
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words typical of each."""
+    return divergence.source_divergence(_read(spark, tables_dir, "documents"))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of passwords, access keys and other secrets in every document."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return secrets.find_secrets(_read(spark, tables_dir, "documents")).select(
+        "doc_id", *(of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
