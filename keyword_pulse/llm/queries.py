@@ -56,7 +56,7 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the labels is held out of learning."""
     docs = _read(spark, tables_dir, "documents")
-    weights = toxicity.learn(toxicity.with_labels(docs, _read(spark, tables_dir, "labels")))
+    weights = toxicity.learn(docs, toxicity.marks(docs, _read(spark, tables_dir, "labels")))
     return docs.select("doc_id", toxicity.toxic_score(F.col("text"), weights).alias("score")).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyword_pulse.llm.common import checkpointed
+
 #: Lengths of the word beginnings that are features beside whole words.
 BEGINNINGS = (4, 5, 6)
 #: Classifiers whose weights are averaged, and the most texts that each learns from.
@@ -78,19 +80,31 @@ def fit_non_negative(positive: list[str], unlabelled: list[str], prior: float,
     return dict(zip([*number, ""], weights.tolist(), strict=True))
 
 
-def learn(texts_and_labels: DataFrame, models: int = MODELS, positives: int = POSITIVES,
+def marks(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``hash`` of the text and ``toxic`` (1, 0 or null) of all documents that are not held out.
+
+    Of several labels of a document the highest counts.  No text goes through the join.
+    """
+    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", _text_hash().alias("hash")).join(known, "doc_id", "left")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def learn(docs: DataFrame, marked: DataFrame, models: int = MODELS, positives: int = POSITIVES,
           unlabelled: int = UNLABELLED) -> dict[str, float]:
     """Fit up to ``models`` classifiers on executors and average their weights.
 
-    ``texts_and_labels`` has ``text`` and ``toxic`` (1, 0 or null).  Rows with 1 are the
-    positive examples; a sample of all rows is the unlabelled side, and 0 is used for nothing but the
+    ``marked`` is what :func:`marks` returns for ``docs``.  Texts with 1 are the
+    positive examples; a sample of all texts is the unlabelled side, and 0 is used for nothing but the
     share of toxic texts.  Each classifier learns from its own random texts, ``positives`` and
     ``unlabelled`` at most, so learning costs the same for any corpus.  Copies count once, in shares and numbers too;
     of their labels the highest counts.
-    The result is empty if no row has 1.
+    The result is empty if no text has 1.
     """
-    rows = texts_and_labels.select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    different = rows.groupBy(F.xxhash64("text")).agg(F.max("toxic").alias("toxic"))
+    different = checkpointed(marked.groupBy("hash").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")))
     counts = different.agg(F.count(F.when(F.col("toxic") == 1, 1)), F.count("toxic"), F.count("*")).first()
     if not counts[0]:
         return {}
@@ -98,18 +112,20 @@ def learn(texts_and_labels: DataFrame, models: int = MODELS, positives: int = PO
     models = max(1, min(models, counts[0] // positives))
 
     def draw(seed: str, share: float) -> Column:
-        return F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < min(1.0, share) * (1 << 30)
+        return F.pmod(F.xxhash64("hash", F.lit(seed)), F.lit(1 << 30)) < min(1.0, share) * (1 << 30)
 
     toxic = F.coalesce(F.col("toxic") == 1, F.lit(False)) & draw("toxic", 2 * models * positives / counts[0])
-    drawn = (rows.select("text", toxic.alias("toxic"), draw("any", 2 * models * unlabelled / counts[2]).alias("any"), F.xxhash64("text").alias("order"))
-             .where("toxic or any").groupBy("text").agg(F.max("toxic").alias("toxic"), F.max("any").alias("any"), F.first("order").alias("order")))
+    drawn = different.select("hash", F.col("doc_id").alias("id"), toxic.alias("toxic"), draw("any", 2 * models * unlabelled / counts[2]).alias("any")).where("toxic or any")
+    # About twice as many texts are drawn as the models take, whatever the corpus holds.
+    examples = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _text_hash().alias("hash"))
+                .join(F.broadcast(drawn), "hash").where(F.col("doc_id").eqNullSafe(F.col("id"))).select("hash", "text", "toxic", "any").distinct())
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["order", "text"])
+        group = group.sort_values(["hash", "text"])
         found = fit_non_negative(group.text[group.toxic].head(positives).tolist(), group.text[group["any"]].head(unlabelled).tolist(), prior)
         return pd.DataFrame({"name": found.keys(), "weight": found.values()})
 
-    fitted = drawn.withColumn("model", F.pmod(F.xxhash64("text", F.lit("model")), F.lit(models))).groupBy("model").applyInPandas(fit, "name string, weight double")
+    fitted = examples.withColumn("model", F.pmod(F.xxhash64("hash", F.lit("model")), F.lit(models))).groupBy("model").applyInPandas(fit, "name string, weight double")
     return {r["name"]: r["total"] / models for r in fitted.groupBy("name").agg(F.sum("weight").alias("total")).collect()}
 
 
@@ -146,9 +162,3 @@ def toxic_score(text: Column, weights: dict[str, float]) -> Column:
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for tests: a quarter of all ids, by their checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
-
-
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of all documents that are not held out; of several labels the highest counts."""
-    known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(known, "doc_id", "left").select("text", "toxic")

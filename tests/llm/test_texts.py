@@ -94,7 +94,7 @@ def test_toxicity_on_held_out_texts(spark):
         rows.append((i, " ".join(words), int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, truth int")
     labels = docs.where("doc_id % 2 = 0").select("doc_id", F.col("truth").alias("toxic"))
-    weights = toxicity.learn(toxicity.with_labels(docs, labels))
+    weights = toxicity.learn(docs, toxicity.marks(docs, labels))
     scored = docs.select("doc_id", "truth", toxicity.toxic_score(F.col("text"), weights).alias("score")).where(toxicity.held_out(F.col("doc_id"))).collect()
     assert len(scored) > 200 and sum((r.score >= 0.3) == bool(r.truth) for r in scored) / len(scored) > 0.97
 
@@ -103,12 +103,30 @@ def test_toxicity_learns_from_all_texts_that_have_many_copies(spark):
     """The insult is a made-up word."""
     rng = random.Random(10)
     rows = [(prose(rng, 20) + " grobnik", 1) for _ in range(12)] * 400 + [(prose(rng, 20), 0) for _ in range(200)]
-    weights = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"), positives=12, unlabelled=300)
+    docs = spark.createDataFrame([(i * 8, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    marked = toxicity.marks(docs.select("doc_id", "text"), docs)
+    weights = toxicity.learn(docs, marked.unionByName(docs.where(toxicity.held_out(F.col("doc_id"))).select("doc_id", F.xxhash64("text").alias("hash"), "toxic")),
+                             positives=12, unlabelled=300)
     alone = toxicity.fit_non_negative(sorted({t for t, toxic in rows if toxic}), sorted({t for t, _ in rows}), 12 / 212)
     assert weights.keys() == alone.keys() and "grobnik " in weights
     assert all(abs(weights[name] - alone[name]) < 1e-6 for name in alone)
 
 
+def test_toxicity_sends_no_text_through_the_join_with_labels(spark):
+    """The insult is a made-up word."""
+    rng = random.Random(16)
+    docs = spark.createDataFrame([(i, prose(rng, 20) + " grobnik" * (i % 3 == 0)) for i in range(300)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    wanted = toxicity.learn(docs, toxicity.marks(docs, labels))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert toxicity.marks(docs, labels).columns == ["doc_id", "hash", "toxic"]
+        assert toxicity.learn(docs, toxicity.marks(docs, labels)) == wanted and wanted["grobnik "] > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_toxicity_counts_each_feature_of_a_text_once(spark):
     """The words are made up; many of them share a beginning."""
     weights = {"": -3.0, "grob": 1.0, "grobn": 0.5, "zulpar ": 2.0}
@@ -122,7 +140,7 @@ def test_toxicity_counts_each_feature_of_a_text_once(spark):
 def test_toxicity_of_odd_tables(spark):
     docs = documents(spark)
     labels = spark.createDataFrame([(0, None), (None, 1), (1, 0), (1, 0)], "doc_id long, toxic int")
-    weights = toxicity.learn(toxicity.with_labels(docs, labels))
+    weights = toxicity.learn(docs, toxicity.marks(docs, labels))
     assert weights == {}
     assert docs.where(toxicity.toxic_score(F.col("text"), weights) > 1e-9).count() == 0
-    assert toxicity.learn(toxicity.with_labels(empty(spark), labels)) == {}
+    assert toxicity.learn(empty(spark), toxicity.marks(empty(spark), labels)) == {}
