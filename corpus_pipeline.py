@@ -16,7 +16,7 @@ from keyword_pulse.session import work_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.3; the classifier learns from the labels of the same documents."""
-    weights = toxicity.learn(toxicity.with_labels(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    weights = toxicity.learn(docs, toxicity.marks(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return docs.where(toxicity.toxic_score(F.col("text"), weights) < TOXIC)
 
 
