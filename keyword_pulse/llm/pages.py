@@ -48,8 +48,9 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
 #: Elements whose id is a link target and marks nothing.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*?)(?:>|\Z))""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s"'=/>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?""")
+# A quote opens a value only behind an equals sign.
+_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*?)(?:>|\Z))""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?""")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 
@@ -61,6 +62,14 @@ class _Element:
         self.holds_main = tag == "main"
 
 
+class _Cut:
+    """A hidden or marked element inside a line, whose text goes; program listings mark their words likewise and are left alone."""
+    __slots__ = ("depth", "hidden", "open", "place", "tag")
+
+    def __init__(self, tag: str, hidden: bool, depth: int, place: int) -> None:
+        self.tag, self.hidden, self.depth, self.place, self.open = tag, hidden, depth, place, 1
+
+
 def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
     """Whether an element is hidden, and whether its class, id or role is one of ``MARKS``."""
     hidden = marked = False
@@ -104,8 +113,12 @@ def read_page(page: str, host: str = "") -> tuple[list[tuple[str, bool]], list[t
     open_ = [_Element("", 0, False, False, False)]
     line: list[str] = []
     seed = xxhash.xxh64_intdigest(host)
+    cut: _Cut | None = None
 
     def end_block() -> None:
+        if cut and len(open_) == cut.depth:
+            del line[cut.place:]
+            cut.place = 0
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
@@ -115,11 +128,11 @@ def read_page(page: str, host: str = "") -> tuple[list[tuple[str, bool]], list[t
                 blocks.append((text, top.main))
 
     def close() -> None:
+        nonlocal cut
         end_block()
         element = open_.pop()
-        if element.tag in INLINE:
-            open_[-1].parts += element.parts[1:]
-            return
+        if cut and len(open_) < cut.depth:
+            cut = None
         value = xxhash.xxh64_intdigest("\x01".join(element.parts), seed) >> 1
         open_[-1].parts.append(f"\x02{value:x}")
         if len(blocks) > element.first:
@@ -141,13 +154,23 @@ def read_page(page: str, host: str = "") -> tuple[list[tuple[str, bool]], list[t
             line.append(" ")
         elif tag[1]:
             if name in INLINE:
+                if cut and name == cut.tag:
+                    cut.open -= 1
+                    if not cut.open:
+                        del line[cut.place:]
+                        cut = None
                 continue
             if any(e.tag == name for e in open_):
                 while open_[-1].tag != name:
                     close()
                 close()
         elif name in INLINE:
-            continue
+            if cut:
+                cut.open += name == cut.tag
+            elif tag[3] and name not in VOID and not any(e.tag == "pre" for e in open_):
+                hidden, named = _marks(name, tag[3])
+                if hidden or named:
+                    cut = _Cut(name, hidden, len(open_), len(line))
         else:
             end_block()
             if name not in VOID:
@@ -156,6 +179,8 @@ def read_page(page: str, host: str = "") -> tuple[list[tuple[str, bool]], list[t
                 top = open_[-1]
                 main = top.main or name in MAIN
                 hidden, named = _marks(name, tag[3]) if tag[3] and name not in ("html", "body") else (False, False)
+                if cut:
+                    hidden, named = hidden or cut.hidden, True
                 dropped = top.dropped or name in DROPPED or name == "header" and not main or hidden
                 open_.append(_Element(name, len(blocks), dropped, main, named))
                 if name in RAW:

@@ -51,6 +51,21 @@ def test_marks_never_take_the_article():
     assert pages.main_text(inside, set()) == "a\nb\nc\nd\ne\nf"
 
 
+def test_stray_quotes_take_no_text():
+    for page, text in (('<p title="5" tall">text "quoted" more</p>', 'text "quoted" more'), ("<p><a title=O'Brien>Don't</a> go</p>", "Don't go"),
+                       ('<p title = "a > b" id=\'x>y\'>c</p>', "c"), ('<p title="never closed>a</p>b', "a\nb")):
+        assert pages.main_text(page, set()) == text
+
+
+def test_hidden_and_marked_elements_inside_a_line_go():
+    for inline in ("<span hidden>no</span>", '<span style="display:none">no <span>no</span> no</span>', '<span class="ad">no</span>',
+                   '<a class="share" href="/x">no<br>no</a>', '<a class="share"><div>no</div>no</a>', "<img class=ad>"):
+        assert pages.main_text(f"<div>a {inline} b</div><p>c</p>", set()).split() == ["a", "b", "c"]
+    assert pages.main_text("<div><p>a <b hidden>never closed</p><p>b</p></div>", set()) == "a\nb"
+    assert pages.main_text('<span class="sidebar"><article>story</article></span>', set()) == "story"
+    assert pages.main_text('<pre>x = 1 <span class="token comment"># one</span></pre>', set()) == "x = 1 # one"
+
+
 def test_site_template_goes_and_quoted_paragraphs_stay(spark):
     plain = [(i, "https://a.example/x", f"<body><div><p>Welcome to our site</p><p>Call us</p></div><p>story {i}</p></body>", "x") for i in range(12)]
     marked = [(100 + i, "http://u@B.example:80/", f"<main><p>a saying</p><p>story {i}</p></main>", "x") for i in range(12)]
