@@ -42,8 +42,10 @@ def branch_members(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``tree``, ``node`` and ``parent``.  ``height`` counts from the leaf.  The
     known part of all paths doubles with each self-join, so a tree of depth d takes log d joins.
-    A message whose parent is missing is a root.
+    A message whose parent is missing is a root.  Messages that answer each other in a circle, or
+    themselves, lead to no root; they and all answers to them are on no path.
     """
+    largest = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     parents = messages.where("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
     reached = messages.join(parents, ["tree", "node"], "left_anti").select(
         "tree", F.col("node").alias("leaf"), F.lit(0).cast("long").alias("height"), "node")
@@ -52,6 +54,9 @@ def branch_members(messages: DataFrame) -> DataFrame:
                          .select("tree", "node", "above"))
     reached, step = checkpointed(reached), 1
     while not jumps.isEmpty():
+        if step > largest:
+            # Whatever has an ancestor further away than its tree has messages goes in circles.
+            return reached.join(jumps.select("tree", F.col("node").alias("leaf")), ["tree", "leaf"], "left_anti")
         further = reached.join(jumps, ["tree", "node"]).select(
             "tree", "leaf", (F.col("height") + step).alias("height"), F.col("above").alias("node"))
         reached = checkpointed(reached.unionByName(further))
@@ -64,7 +69,8 @@ def branch_members(messages: DataFrame) -> DataFrame:
 def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant") -> DataFrame:
     """The best branches of reply trees, each as one formatted conversation.
 
-    ``messages`` has ``tree_id``, ``message_id`` (unique in its tree),
+    ``messages`` has ``tree_id``, ``message_id`` (of several messages with one id in a tree, the
+    first by its other columns counts; those without an id are on no branch),
     ``parent_id`` (null for a root), ``score``, ``role`` and ``text``.  A
     branch is a root-to-leaf path; those of a tree rank by the sum of their
     scores, then by length, then by the smaller leaf id, and the first ``branches`` are kept.
@@ -76,10 +82,10 @@ def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant
     no messages give no rows; further columns are left out.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("tree_id").cast("string")), F.lit(""))
-    rows = checkpointed(messages.select(
-        tree.alias("tree"), "tree_id", F.col("message_id").alias("node"), F.col("parent_id").alias("parent"),
-        F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("role", F.lit("")).alias("role"),
-        escape(F.coalesce("text", F.lit(""))).alias("text")))
+    said = F.struct(F.col("parent_id").alias("parent"), F.coalesce("score", F.lit(0.0)).alias("score"), F.coalesce("role", F.lit("")).alias("role"),
+                    escape(F.coalesce("text", F.lit(""))).alias("text"))
+    rows = checkpointed(messages.groupBy(tree.alias("tree"), F.col("message_id").alias("node")).agg(F.first("tree_id").alias("tree_id"), F.min(said).alias("said"))
+                        .select("tree", "tree_id", "node", "said.*"))
     members = branch_members(rows.select("tree", "node", "parent"))
     ranked = (members.join(rows.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf")
               .agg(F.sum("score").alias("total"), F.count("*").alias("n_turns"))

@@ -56,3 +56,35 @@ def test_best_branches_of_a_tree(spark):
     trees = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, score double, role string, text string")
     found = {(r.tree_id, r.branch_rank): "".join(t.text for t in r.turns) for r in chat.format_trees(trees, 2).select("*", chat.read_turns(F.col("formatted")).alias("turns")).collect()}
     assert found == {(1, 1): "abd", (1, 2): "ae", (2, 1): "z"}
+
+
+def plain_branches(parents: dict[int, int | None]) -> set[tuple[int, ...]]:
+    """All root-to-leaf paths, from the leaf up; what a circle leads to has none."""
+    found = set()
+    for leaf in parents.keys() - set(parents.values()):
+        path, at = [], leaf
+        while at in parents and at not in path:
+            path.append(at)
+            at = parents[at]
+        if at not in path:
+            found.add(tuple(path))
+    return found
+
+
+def test_paths_of_random_trees_and_circles(spark):
+    rng = random.Random(17)
+    trees = {str(t): {i: rng.choice([None, 999, *range(rng.choice([i, size]))] if i else [None]) for i in range(size)} for t in range(60) for size in [rng.randint(1, 12)]}
+    trees |= {"long": {i: i - 1 if i else None for i in range(70)}, "self": {1: 1, 2: 1}, "pair": {1: 2, 2: 1, 3: 2, 4: None}}
+    rows = [(t, node, parent) for t, parents in trees.items() for node, parent in parents.items()]
+    paths = {}
+    for r in chat.branch_members(spark.createDataFrame(rows, "tree string, node long, parent long")).collect():
+        paths.setdefault((r.tree, r.leaf), {})[r.height] = r.node
+    found = {(t, tuple(nodes[h] for h in range(len(nodes)))) for (t, _), nodes in paths.items()}
+    assert found == {(t, path) for t, parents in trees.items() for path in plain_branches(parents)}
+
+
+def test_repeated_messages_count_once(spark):
+    """The turns are made up for the test."""
+    rows = [(1, 1, None, 0.0, "user", "a"), (1, 1, None, 0.0, "user", "a"), (1, 2, 1, 0.0, "user", "c"), (1, 2, 1, 0.0, "user", "b"), (1, None, 1, 0.0, "user", "d"), (2, 1, 1, 0.0, "user", "e")]
+    out = chat.format_trees(spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, score double, role string, text string"), 5)
+    assert [[t.text for t in r.turns] for r in out.select(chat.read_turns(F.col("formatted")).alias("turns")).collect()] == [["a", "b"]]
