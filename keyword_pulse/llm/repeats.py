@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyword_pulse.llm.common import corpus_bytes
 
@@ -337,7 +338,7 @@ def remove_repeats(docs: DataFrame, keep: Sequence[str] = (), characters: bool =
                         [*names, "kept", "removed"])
 
     names = [c for c in rows.columns if c not in ("text", "_block")]
-    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names), "kept binary", "removed array<struct<start:long,end:long>>"])
+    schema = StructType([*(rows.schema[c] for c in names), *StructType.fromDDL("kept binary, removed array<struct<start:long,end:long>>")])
     by_block = rows.groupBy("_block")
     answers = by_block.applyInArrow(ask, message).groupBy("bucket").applyInArrow(reply, message)
     finds = by_block.cogroup(answers.groupBy("_block")).applyInArrow(offer, message).groupBy("bucket").applyInArrow(reply, message)
@@ -349,6 +350,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     All columns stay.  A character of which only a part is repeated goes as a whole.
     """
-    cut = remove_repeats(docs, [c for c in docs.columns if c not in ("doc_id", "text")], characters=True)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Packed, so that their names can't clash with those used on the way.
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("text"), *others).alias("others"))
+    cut = remove_repeats(packed, ["others"], characters=True)
     text = F.col("kept").cast("string")
-    return cut.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    kept = {"doc_id": F.col("doc_id").cast(docs.schema["doc_id"].dataType), "text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*(kept.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
