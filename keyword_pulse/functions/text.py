@@ -11,6 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keyword_pulse.functions.long_lists import first_of_many
+
 # Characters that end a line for the sentiment rule: line feed, carriage
 # return, next line (U+0085), line separator (U+2028), paragraph separator
 # (U+2029).  A tab is not one.
@@ -20,6 +22,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+#: Keywords from which one search for all is faster than one for each.
+LONG_LIST = 100
+
 _UNITS = {
     "second": MICROS_PER_SECOND,
     "seconds": MICROS_PER_SECOND,
@@ -78,10 +83,13 @@ def first_keyword(text: Column, keywords: Sequence[str]) -> Column:
     """The first listed keyword contained in ``text``, or null.
 
     A ``CASE`` chain: it stops at the first match, and each test is a
-    code-generated literal substring search.
+    code-generated literal substring search.  Lists of more than
+    :data:`LONG_LIST` keywords are searched for all at once.
     """
     if not keywords:
         return F.lit(None).cast("string")
+    if len(keywords) > LONG_LIST:
+        return first_of_many(text, keywords)
     out = None
     for k in keywords:
         test = F.instr(text, F.lit(k)) > 0

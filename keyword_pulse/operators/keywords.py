@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
-from keyword_pulse.functions.text import first_keyword_array, lowered, string_array
+from keyword_pulse.functions.long_lists import about_any_of_many
+from keyword_pulse.functions.text import LONG_LIST, first_keyword_array, lowered, string_array
 
 Keywords = KeywordList | Iterable[str] | None
 
@@ -70,11 +71,14 @@ def track_filter(posts: DataFrame, keywords: Keywords = None, *, text_col: str =
     low = with_computed(posts, _low=lowered(text_col))
     t = F.col("_low")
     passes = F.lit(False)
-    for terms in kws.track_terms():
-        all_terms = F.lit(True)
-        for term in terms:
-            all_terms = all_terms & t.contains(F.lit(term))
-        passes = passes | all_terms
+    if len(kws) > LONG_LIST:
+        passes = about_any_of_many(t, kws.track_terms())
+    else:
+        for terms in kws.track_terms():
+            all_terms = F.lit(True)
+            for term in terms:
+                all_terms = all_terms & t.contains(F.lit(term))
+            passes = passes | all_terms
     checked = with_computed(low, _tracked=F.col(text_col).isNotNull() & passes)
     return checked.where(F.col("_tracked")).drop("_tracked", "_low")
 
