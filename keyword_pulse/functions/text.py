@@ -23,7 +23,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 #: Keywords from which one search for all is faster than one for each.
-LONG_LIST = 100
+LONG_LIST = 50
 
 _UNITS = {
     "second": MICROS_PER_SECOND,

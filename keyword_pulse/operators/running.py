@@ -179,12 +179,14 @@ def batch_snapshots(
     *,
     interval: str = "1 second",
     time_col: str = "received_at",
+    before: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """``batch_start, keyword, mentions`` after every arrival batch.
 
     Batches are intervals of arrival time that hold at least one row, tagged
     or not.  Each batch lists every keyword already seen, with its running
-    total, also when the keyword has no row in the batch.
+    total, also when the keyword has no row in the batch.  Totals start from
+    those in ``before``.
     """
     kws = list(as_keyword_list(keywords))
     cols = _per_keyword_columns(kws)
@@ -194,4 +196,6 @@ def batch_snapshots(
     running = running_sums(
         per_batch, [], time_bucket(F.col("batch_start"), "1 hour"), ["batch_start"], {c: F.col(c) for _, c in cols}
     )
+    if before:
+        running = running.select("batch_start", *[(F.col(c) + F.lit(before.get(k, 0))).alias(c) for k, c in cols])
     return _unpivot_positive(running, "batch_start", cols, "mentions")

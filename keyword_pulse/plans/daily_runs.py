@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyword_pulse.functions.keywords import KeywordList
+from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
+from keyword_pulse.functions.lexicon import DEFAULT_LEXICON
 from keyword_pulse.functions.text import utc_date
 from keyword_pulse.operators.aggregates import keyword_report
 from keyword_pulse.operators.keywords import Keywords
 from keyword_pulse.plans.sql import RATED_FEED
 from keyword_pulse.session import work_dir
 from keyword_pulse.sources.posts import read_table
+from keyword_pulse.streaming.guard import check_checkpoint, fingerprint
 from keyword_pulse.streaming.versioned import VersionedTable
 
 _EPOCH = dt.date(1970, 1, 1)
@@ -29,7 +31,9 @@ def run_day(posts: DataFrame, day: dt.date, out: str, keywords: Keywords = None)
 
     Only that day's rows are read.  Running a day again replaces its own
     totals, which start from the same earlier ones, and so changes nothing.
+    Totals of another keyword list are refused.
     """
+    check_checkpoint(posts.sparkSession, out, fingerprint("daily_runs", as_keyword_list(keywords), DEFAULT_LEXICON))
     number = (day - _EPOCH).days
     store = VersionedTable(posts.sparkSession, out, RUNS_SCHEMA)
     begin, end = (F.timestamp_seconds(F.lit(n * 86400)) for n in (number, number + 1))

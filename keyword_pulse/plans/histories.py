@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyword_pulse.functions import report_lines as lines
-from keyword_pulse.functions.keywords import KeywordList
+from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
+from keyword_pulse.functions.text import utc_date
 from keyword_pulse.operators import aggregates as agg
 from keyword_pulse.operators import running
+from keyword_pulse.operators.keywords import Keywords
 from keyword_pulse.plans.sql import RATED_FEED, floor_seconds
 from keyword_pulse.session import work_dir
 from keyword_pulse.sinks.writers import read_table as read_written
 from keyword_pulse.sinks.writers import write_table
 from keyword_pulse.sources.posts import read_table
+from keyword_pulse.streaming.guard import check_checkpoint, fingerprint
+from keyword_pulse.streaming.versioned import VersionedTable
 
 _ORDER = "ORDER BY received_at, post_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -95,30 +100,55 @@ def batch_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running.batch_snapshots(_feed(spark, tables_dir), KeywordList.default())
 
 
+TOTALS_SCHEMA = "keyword string, mentions bigint"
+
+
+def continue_snapshots(posts: DataFrame, out: str, keywords: Keywords = None) -> DataFrame:
+    """Add the arrival batches that are new in ``posts`` to those stored under ``out``, and return all snapshots.
+
+    Written are ``texts/`` (each keyword's lowered texts per one-second
+    batch), ``snapshots/`` (every seen keyword's running total after each batch) and ``lines/`` (their
+    report lines), each with a folder for every UTC day, and ``totals/``, the totals before the last day.
+
+    A run reads the posts from the last stored day on, replaces that day, which may have gone on, and
+    continues from the totals before it.  So half a feed and then the rest give the same as one run, repeating a
+    run changes nothing, and one that was interrupted is made good by the next.  Another keyword list is refused.
+    """
+    spark, kws = posts.sparkSession, as_keyword_list(keywords)
+    check_checkpoint(spark, out, fingerprint("batch_snapshots", kws, None))
+    totals = VersionedTable(spark, f"{out}/totals", T.StructType.fromDDL(TOTALS_SCHEMA))
+    since = totals.newest()
+    before = {}
+    if since is not None:
+        posts = posts.where(F.col("received_at") >= F.timestamp_seconds(F.lit(since * 86400)))
+        before = {r["keyword"]: r["mentions"] for r in totals.read(since).collect()}  # a row per configured keyword
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.withColumn("day", utc_date(F.col("batch_start")))
+        write_table(rows, f"{out}/{name}", partition_by=["day"], dynamic=True)
+        return read_written(spark, f"{out}/{name}", rows.schema)
+
+    store(agg.group_posts(posts, kws, interval="1 second", time_col="received_at").withColumnRenamed("window_start", "batch_start"), "texts")
+    snapshots = store(running.batch_snapshots(posts, kws, before=before), "snapshots")
+    new = snapshots if since is None else snapshots.where(F.col("day") >= F.date_from_unix_date(F.lit(since)))
+    store(new.select("batch_start", "keyword", lines.snapshot_line(F.col("keyword"), F.col("mentions")).alias("line")), "lines")
+
+    last = new.agg(F.unix_date(F.max("day"))).first()[0]
+    if last is not None and last != since:
+        known = spark.createDataFrame([*before.items()], TOTALS_SCHEMA)
+        ended = new.where(F.col("day") < F.date_from_unix_date(F.lit(last))).select("keyword", "mentions")
+        totals.write(ended.unionByName(known).groupBy("keyword").agg(F.max("mentions").alias("mentions")), last)
+    return snapshots.drop("day")
+
+
 def batch_snapshot_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-second arrival batches: each keyword's texts per batch, and a
     snapshot of every seen keyword's running total after each batch.
 
-    Writes ``texts/`` (grouped lowered texts), ``snapshots/`` and ``lines/``
-    (the snapshot report lines) under ``out_dir`` and returns the snapshots
-    read back.  The snapshot table is the job's checkpointed state: later
-    steps read it from storage instead of recomputing the lineage.
+    A job with an ``out_dir`` continues from what earlier runs stored there.
     """
     out = out_dir or work_dir(spark, "batch_snapshot_job", fresh=True)
-    posts = _feed(spark, tables_dir)
-    kws = KeywordList.default()
-    texts = agg.group_posts(posts, kws, interval="1 second", time_col="received_at").withColumnRenamed(
-        "window_start", "batch_start"
-    )
-    write_table(texts, f"{out}/texts")
-    snaps = running.batch_snapshots(posts, kws)
-    write_table(snaps, f"{out}/snapshots")
-    state = read_written(spark, f"{out}/snapshots", snaps.schema)
-    write_table(
-        state.select("batch_start", "keyword", lines.snapshot_line(F.col("keyword"), F.col("mentions")).alias("line")),
-        f"{out}/lines",
-    )
-    return state
+    return continue_snapshots(_feed(spark, tables_dir), out, KeywordList.default())
 
 
 SNAPSHOT_LINES_SQL = (

@@ -29,7 +29,12 @@ class VersionedTable:
         return f"{self.root}/{_PREFIX}{batch_id}"
 
     def newest(self, before: int | None = None) -> int | None:
-        """The highest complete version below ``before``, found from the top down."""
+        """The highest complete version below ``before``.
+
+        The one just before it is tried first, so a running job never lists the versions, however many there are.
+        """
+        if before is not None and (before <= 0 or path_exists(self.spark, f"{self.path(before - 1)}/_SUCCESS")):
+            return before - 1 if before > 0 else None
         ids = [int(name[len(_PREFIX):]) for name in list_dirs(self.spark, self.root) if name.startswith(_PREFIX)]
         ids = sorted((i for i in ids if before is None or i < before), reverse=True)
         return next((i for i in ids if path_exists(self.spark, f"{self.path(i)}/_SUCCESS")), None)

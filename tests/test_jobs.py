@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from keyword_pulse.operators.privacy import apply_privacy_notices
+from keyword_pulse.operators.running import batch_snapshots
 from keyword_pulse.plans.daily_runs import run_day, run_new_days
+from keyword_pulse.plans.histories import continue_snapshots
 from keyword_pulse.sources.raw_feed import parse_feed_lines, privacy_notices
 
 
@@ -31,6 +37,38 @@ def test_daily_runs_resume_and_repeat(spark, scratch_dir):
     assert _totals(run_new_days(_posts(spark, (4, "nothing")), scratch_dir)) == want
 
 
+def test_daily_runs_refuse_another_keyword_list(spark, scratch_dir):
+    posts = _posts(spark, (1, "spark"), (2, "spark storm"))
+    want = _totals(run_new_days(posts, scratch_dir, ["spark", "storm"]))
+    with pytest.raises(ValueError, match="another keyword list"):
+        run_new_days(posts, scratch_dir, ["storm"])
+    assert _totals(run_new_days(posts, scratch_dir, ["spark", "storm"])) == want
+
+
+def _stored(spark, out):
+    return [Counter(map(str, spark.read.parquet(f"{out}/{name}").collect())) for name in ("texts", "snapshots", "lines")]
+
+
+def test_snapshots_continue_from_stored_batches(spark, tables, scratch_dir):
+    posts = spark.read.parquet(f"{tables}/feed_posts.parquet").select("post_id", "received_at", "text")
+    whole = continue_snapshots(posts, f"{scratch_dir}/once")
+    assert Counter(whole.collect()) == Counter(batch_snapshots(posts).collect())
+    for until in ("2026-03-09T13:14:15Z", "2026-03-09T20:00:00Z", "2026-03-20T00:00:00Z", "2027-01-01T00:00:00Z", "2027-01-01T00:00:00Z"):
+        parts = continue_snapshots(posts.where(F.col("received_at") < F.lit(until).cast("timestamp")), f"{scratch_dir}/parts")
+    assert parts.count() == whole.count() and _stored(spark, f"{scratch_dir}/parts") == _stored(spark, f"{scratch_dir}/once")
+    with pytest.raises(ValueError, match="another keyword list"):
+        continue_snapshots(posts, f"{scratch_dir}/parts", ["storm"])
+
+
+def test_a_late_run_reads_only_the_last_day_on(spark, scratch_dir):
+    """The earlier posts are gone from the table by then."""
+    def snapshots(*rows):
+        return [(r.keyword, r.mentions) for r in continue_snapshots(_posts(spark, *rows).withColumn("post_id", F.lit(1)), scratch_dir).orderBy("batch_start", "keyword").collect()]
+
+    assert snapshots((1, "spark"), (2, "storm")) == [("spark", 1), ("spark", 1), ("storm", 1)]
+    assert snapshots((2, "storm"), (2, "storm"), (3, "spark")) == [("spark", 1), ("spark", 1), ("storm", 2), ("spark", 2), ("storm", 2)]
+
+
 def test_privacy_notices(spark):
     lines = [
         '{"notice": "delete", "post_id": 1}', '{"notice": "delete", "post_id": 1}', '{"notice": "delete"}',

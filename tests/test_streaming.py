@@ -171,6 +171,22 @@ def test_versioned_table_keeps_old_results_readable(spark, scratch_dir):
     assert table.all_versions().count() == 23
 
 
+def test_a_micro_batch_lists_no_versions(spark, scratch_dir, monkeypatch):
+    from keyword_pulse.streaming import versioned
+
+    schema = spark.createDataFrame([], "keyword string, mentions long").schema
+    table = versioned.VersionedTable(spark, f"{scratch_dir}/t", schema)
+    for b in range(1000):
+        os.makedirs(f"{scratch_dir}/t/batch_id={b}")
+    table.write(spark.createDataFrame([("spark", 3)], schema), 999)
+    with monkeypatch.context() as patched:
+        patched.setattr(versioned, "list_dirs", lambda *_: pytest.fail("lists the versions"))
+        table.upsert(spark.createDataFrame([("storm", 1)], schema), ["keyword"], 1000)
+        assert table.newest(before=0) is None
+    assert sorted(map(tuple, table.latest().collect())) == [("spark", 3), ("storm", 1)]
+    assert table.newest(before=1001) == 1000 and table.newest(before=999) is None
+
+
 def _forget_last_commit(ck):
     """Make a restart run the last micro-batch again."""
     last = max(int(n) for n in os.listdir(f"{ck}/commits") if n.isdigit())
