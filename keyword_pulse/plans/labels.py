@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyword_pulse.functions.lexicon import DEFAULT_NEGATIVE_STEMS, DEFAULT_POSITIVE_STEMS
-from keyword_pulse.operators import labels
+from keyword_pulse.operators import labels, learned_lexicon
 from keyword_pulse.plans.sql import lower_sql, quote, sentiment
 from keyword_pulse.sources.posts import read_table
 
@@ -73,3 +73,9 @@ def learned_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFr
     posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"])
     judged = read_table(spark, tables_dir, "post_labels")
     return labels.learned_sentiment(posts, judged)
+
+
+def learn_stem_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stem lexicon learned from consensus labels, to replace the default one in tracking jobs."""
+    posts = read_table(spark, tables_dir, "feed_posts", ["post_id", "text"])
+    return learned_lexicon.learn_stem_lexicon(posts, read_table(spark, tables_dir, "post_labels"))
