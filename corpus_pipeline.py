@@ -15,23 +15,35 @@ from keyword_pulse.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below 0.3; the classifier learns from the labels of the same documents."""
+    """Documents whose toxicity score is below 0.3; the classifier learns from the labels of the same documents.
+
+    Null and empty texts stay, as do all documents if none is labelled toxic; repeated rows are scored alike.
+    """
     weights = toxicity.learn(docs, toxicity.marks(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return docs.where(toxicity.toxic_score(F.col("text"), weights) < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group whose SimHashes differ in two bits at most."""
+    """The first document of each group whose SimHashes differ in two bits at most.
+
+    Null, empty and blank texts are one group; copies are too.  The smallest ``doc_id`` stays.
+    """
     return simhash.keep_first(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of 50 bytes and more that an earlier one has."""
+    """Documents without passages of 50 bytes and more that an earlier one has.
+
+    A null text becomes empty, and so does one that only repeats others; no document goes.
+    """
     return repeats.without_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents, cut and placed in sequences of 4096."""
+    """Token ids of all documents, cut and placed in sequences of 4096.
+
+    An empty document is its end mark alone; no documents give no sequences.
+    """
     return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2), packing.group_count(docs))
 
 
