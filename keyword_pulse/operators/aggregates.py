@@ -9,13 +9,14 @@ third of all posts costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import KeywordList, as_keyword_list
 from keyword_pulse.functions.lexicon import DEFAULT_LEXICON, NEGATIVE, NEUTRAL, POSITIVE, Lexicon, sentiment
-from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered, string_array, utc_date
+from keyword_pulse.functions.text import first_keyword, floor_time, has_line_break, lowered, utc_date
 from keyword_pulse.operators.keywords import Keywords, keyword_frame, tag_keyword, with_computed
 
 REPORT_COLUMNS: tuple[str, ...] = ("keyword", "mentions", "score", "positive", "negative")
@@ -182,24 +183,24 @@ def match_coverage(posts: DataFrame, keywords: Keywords = None) -> DataFrame:
     )
 
 
-def list_matches(posts: DataFrame, lists: Sequence[tuple[int, KeywordList]], lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
-    """``sentiment, list_id, found``: the list's keywords in the post's text, in list order.
+def _with_keyword_bits(posts: DataFrame, keywords: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The lowered texts that contain any of ``keywords``, and a test for each keyword.
 
-    One row per post and list that matches; other posts are not rated.  Each distinct keyword is searched
-    once per post, however many lists hold it.
+    Each keyword is searched once per post; the results are bits of a few numbers.
     """
-    lists = [(lid, list(kws)) for lid, kws in lists if len(kws) > 0]
-    if not lists:
-        return posts.sparkSession.createDataFrame([], "sentiment string, list_id bigint, found array<string>")
-    t = F.col("text")
-    distinct = dict.fromkeys(k for _, kws in lists for k in kws)
-    present = F.array_compact(F.array(*[F.when(t.contains(F.lit(k)), F.lit(k)) for k in distinct]))
-    searched = with_computed(posts.select(lowered("text").alias("text")), _present=present).where(F.size("_present") > 0)
-    matches = F.array(
-        *[F.struct(F.lit(lid).cast("bigint").alias("list_id"), F.array_intersect(string_array(kws), F.col("_present")).alias("found")) for lid, kws in lists]
-    )
-    rated = with_computed(searched, sentiment=sentiment(t, lexicon))
-    return rated.select("sentiment", F.inline(matches)).where(F.size("found") > 0)
+    t, size = F.col("text"), 63
+    words = [keywords[i : i + size] for i in range(0, len(keywords), size)]
+    bits = {
+        f"_bits_{i}": reduce(Column.bitwiseOR, [F.when(t.contains(F.lit(k)), _bit(n)).otherwise(F.lit(0).cast("bigint")) for n, k in enumerate(word)])
+        for i, word in enumerate(words)
+    }
+    searched = with_computed(posts.select(lowered("text").alias("text")), **bits)
+    found = {k: F.col(f"_bits_{i}").bitwiseAND(_bit(n)) != 0 for i, word in enumerate(words) for n, k in enumerate(word)}
+    return searched.where(reduce(Column.__or__, [F.col(b) != 0 for b in bits])), found
+
+
+def _bit(n: int) -> Column:
+    return F.lit(1 << n).cast("bigint")
 
 
 def multi_list_report(
@@ -209,8 +210,17 @@ def multi_list_report(
 
     Every list tags a post independently; only posts that some list matches are rated.
     """
-    first = list_matches(posts, lists, lexicon).select("list_id", F.col("found")[0].alias("keyword"), "sentiment")
-    return first.groupBy("list_id", "keyword").agg(*report_measures(1))
+    lists = [(lid, list(kws)) for lid, kws in lists if len(kws) > 0]
+    if not lists:
+        none = posts.sparkSession.createDataFrame([], "list_id bigint, keyword string, sentiment string")
+        return none.groupBy("list_id", "keyword").agg(*report_measures(1))
+    searched, found = _with_keyword_bits(posts, list(dict.fromkeys(k for _, kws in lists for k in kws)))
+    first = F.array(
+        *[F.struct(F.lit(lid).cast("bigint").alias("list_id"), reduce(lambda case, k: case.when(found[k], F.lit(k)), kws, F).alias("keyword")) for lid, kws in lists]
+    )
+    rated = with_computed(searched, sentiment=sentiment(F.col("text"), lexicon))
+    tagged = rated.select("sentiment", F.inline(first)).where(F.col("keyword").isNotNull())
+    return tagged.groupBy("list_id", "keyword").agg(*report_measures(1))
 
 
 def keyword_overlap_report(posts: DataFrame, lists: Sequence[tuple[int, KeywordList]]) -> DataFrame:
@@ -220,7 +230,14 @@ def keyword_overlap_report(posts: DataFrame, lists: Sequence[tuple[int, KeywordL
     ``posts`` counts those credited to ``keyword`` that contain
     ``contained_keyword``, which may be the same.
     """
-    pairs = list_matches(posts, lists).select("list_id", F.col("found")[0].alias("keyword"), F.explode("found").alias("contained_keyword"))
+    lists = [(lid, list(kws)) for lid, kws in lists if len(kws) > 0]
+    if not lists:
+        return posts.sparkSession.createDataFrame([], "list_id bigint, keyword string, contained_keyword string, posts bigint")
+    searched, found = _with_keyword_bits(posts, list(dict.fromkeys(k for _, kws in lists for k in kws)))
+    matches = F.array(
+        *[F.struct(F.lit(lid).cast("bigint").alias("list_id"), F.array_compact(F.array(*[F.when(found[k], F.lit(k)) for k in kws])).alias("found")) for lid, kws in lists]
+    )
+    pairs = searched.select(F.inline(matches)).select("list_id", F.get("found", 0).alias("keyword"), F.explode("found").alias("contained_keyword"))
     return pairs.groupBy("list_id", "keyword", "contained_keyword").agg(F.count(F.lit(1)).alias("posts"))
 
 
