@@ -15,6 +15,7 @@ from keyword_pulse.sinks.writers import read_table as read_written
 from keyword_pulse.sinks.writers import write_table
 from keyword_pulse.sources import raw_feed as rf
 from keyword_pulse.sources.posts import read_table
+from keyword_pulse.streaming.versioned import VersionedTable
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,22 +138,30 @@ WHERE coalesce({_OK} AND {_AUTHOR_OK}, false) AND j->>'$.notice' IS NULL AND j->
 def ingest_landed_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Landed lines to a clean posts table, with quarantine and notice counts.
 
-    Writes ``posts/`` by UTC posting day and landed file, and ``quarantine/``
-    and ``notice_counts/`` by landed file, under ``out_dir``, and returns the posts table read
-    back.  Only what came from the same files is replaced: new files add to
-    the tables, and a rerun adds nothing.
+    Each run adds a folder ``batch_id=N`` to ``posts/`` (by UTC posting day), ``quarantine/``
+    and ``notice_counts/`` under ``out_dir``; the posts of all runs are returned, read back.
+    A landed file is taken in once: later runs pass over files that ``notice_counts/`` has, so
+    a rerun adds nothing.  The counts are written last, so a run that was stopped is not
+    counted, and the next one replaces its folders.
     """
     out = out_dir or work_dir(spark, "ingest_landed_feed", fresh=True)
+    lines = _lines(spark, tables_dir)
+    counts = VersionedTable(spark, f"{out}/notice_counts", rf.feed_notice_counts(rf.parse_feed_lines(lines)).schema)
+    run = (counts.newest() or 0) + 1
+    files = lines.select(F.col("landed_file").alias("file")).distinct()
+    again = counts.all_versions().select("landed_file").join(files, F.col("landed_file").eqNullSafe(F.col("file"))).select("file")
+    if run > 1 and not again.isEmpty():
+        lines = lines.join(again, F.col("landed_file").eqNullSafe(F.col("file")), "left_anti")
     # Three outputs come from one parse: keep the parsed lines for the three
     # writes (blocks lost with an executor are recomputed from the lines).
-    parsed = rf.parse_feed_lines(_lines(spark, tables_dir), with_author=True).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = rf.parse_feed_lines(lines, with_author=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         posts = parsed.where(rf.is_post()).select(
-            "line_id", "post_id", "ts", "text", "user_id", "lang", utc_date(F.col("ts")).alias("post_day"), "landed_file"
+            "line_id", "post_id", "ts", "text", "user_id", "lang", utc_date(F.col("ts")).alias("post_day")
         )
-        write_table(posts, f"{out}/posts", partition_by=["post_day", "landed_file"], dynamic=True)
-        write_table(rf.quarantine_bad_lines(parsed), f"{out}/quarantine", partition_by=["landed_file"], dynamic=True)
-        write_table(rf.feed_notice_counts(parsed), f"{out}/notice_counts", partition_by=["landed_file"], dynamic=True)
+        write_table(posts, f"{out}/posts/batch_id={run}", partition_by=["post_day"])
+        write_table(rf.quarantine_bad_lines(parsed), f"{out}/quarantine/batch_id={run}")
+        counts.write(rf.feed_notice_counts(parsed), run)
     finally:
         parsed.unpersist()
     back = read_written(spark, f"{out}/posts", posts.schema)

@@ -92,5 +92,8 @@ def test_new_files_add_to_what_was_ingested(spark, scratch_dir):
     assert ingest("one", first) == [1]
     assert ingest("two", second) == [1, 3]
     assert ingest("two", second) == [1, 3]
+    # A run that was stopped before its counts were written leaves posts that the next one replaces.
+    spark.read.parquet(f"{scratch_dir}/out/posts/batch_id=1").write.parquet(f"{scratch_dir}/out/posts/batch_id=4")
+    assert ingest("both", [*second, (5, "landing/c", f'{{"post_id":3,{day},"text":"c"}}')]) == [1, 3, 5]
     assert spark.read.parquet(f"{scratch_dir}/out/quarantine").count() == 2
-    assert spark.read.parquet(f"{scratch_dir}/out/notice_counts").count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/out/notice_counts").count() == 3
