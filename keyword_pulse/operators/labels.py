@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, RegexTokenizer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,14 +98,18 @@ def held_out(id_col: str = "post_id") -> Column:
     return F.substring(F.md5(F.col(id_col).cast("string")), 1, 1).isin("e", "f")
 
 
+def _indexer(column: str, output: str) -> StringIndexerModel:
+    """Numbers for the three ratings; as they are known, nothing is read to find them."""
+    return StringIndexerModel.from_labels(sorted(SENTIMENTS), inputCol=column, outputCol=output)
+
+
 def _features_pipeline(num_features: int) -> list:
     return [
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}#@+]+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_bigrams"),
         HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=num_features),
         HashingTF(inputCol="_bigrams", outputCol="_tf_bigrams", numFeatures=num_features),
-        StringIndexer(inputCol="_lexicon", outputCol="_lexicon_ix", handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
+        _indexer("_lexicon", "_lexicon_ix"),
         OneHotEncoder(inputCol="_lexicon_ix", outputCol="_lexicon_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["_tf_words", "_tf_bigrams", "_lexicon_vec"], outputCol="_features"),
     ]
@@ -129,10 +133,9 @@ def train_sentiment_model(
     as the lexicon's rating, which every post carries, and few labels would
     overfit.
     """
-    label_ix = StringIndexer(inputCol="consensus", outputCol="_label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
                             regParam=reg, elasticNetParam=0.0, maxIter=50, standardization=standardize)
-    pipeline = Pipeline(stages=[*_features_pipeline(num_features), label_ix, lr])
+    pipeline = Pipeline(stages=[*_features_pipeline(num_features), _indexer("consensus", "_label"), lr])
     return pipeline.fit(_model_input(labelled))
 
 
