@@ -8,7 +8,7 @@ corpus can be compared bucket by bucket, dealt out by anchor.
   its anchors other blocks have too.
 * For those anchors it sends the text around them, each different text once, with the smallest
   ``doc_id`` that has it.
-* A bucket sorts the suffixes of what it got, forms the Burrows-Wheeler
+* A bucket tells equal texts apart from others, sorts the suffixes of those that share their anchor with a different text, forms the Burrows-Wheeler
   transform, and finds which neighbours share ``LENGTH`` bytes by extending
   intervals backwards, breadth first, so that common prefixes come out by
   increasing length; the search stops at ``LENGTH``.
@@ -22,7 +22,7 @@ hash, so no bucket holds all the texts around a common phrase.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +41,11 @@ BLOCK_BYTES, WIDE = 8 << 20, 64 << 30
 #: Blocks with an anchor from which its strings are dealt out one by one.
 COMMON = 500
 
-_STEP = 1 << 20
+_STEP = 1 << 16
 _LAST = np.iinfo(np.int64).max
+#: What is told of each text sent to a bucket, and of each stretch of it that was found: its first and last string.
+_OFFER = np.dtype([("size", np.uint8), ("anchor", np.uint32), ("doc", np.int64)])
+_FIND = np.dtype([("text", np.uint32), ("first", np.uint8), ("last", np.uint8), ("doc", np.int64)])
 
 
 def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,11 +56,12 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     """
     span = LENGTH - ANCHOR + 1
     padded = np.concatenate([data, np.zeros(LENGTH + 8, np.uint8)])
-    ends = np.repeat(starts[1:], np.diff(starts))  # the end of each byte's text
+    ends = np.maximum(starts[1:] - LENGTH + 1, starts[:-1])  # behind the last string of each text
+    edges = np.union1d(starts[:-1], ends)
     found = []
     for at in range(0, len(data), _STEP):
         size = min(_STEP, len(data) - at)
-        words = np.ndarray(size + LENGTH, "<u8", padded[at:at + size + LENGTH + 8].tobytes(), strides=(1,))  # one at each byte
+        words = np.ndarray(size + LENGTH, "<u8", padded[at:at + size + LENGTH + 8].tobytes(), strides=(1,)).copy()  # one at each byte
         n = size + span - 1
         value = words[:n] * np.uint64(0x9E3779B97F4A7C15)
         value ^= value >> np.uint64(32)
@@ -73,12 +77,13 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
             best = np.minimum(best[:-width], best[width:])
             width *= 2
         best = np.minimum(best[:size], best[span - width:span - width + size])
-        where = np.flatnonzero(np.arange(at + LENGTH, at + LENGTH + size) <= ends[at:at + size])
-        if len(where):
-            chosen = best[where]
-            cut = np.flatnonzero((chosen[1:] != chosen[:-1]) | (where[1:] != where[:-1] + 1)) + 1
-            first, last = np.r_[0, cut], np.r_[cut, len(where)] - 1
-            found.append((where[first] + at, where[last] + at, value[(chosen[first] & np.uint64(0xFFFFFF)).astype(np.int64)]))
+        new = np.r_[True, best[1:] != best[:-1]]
+        new[edges[slice(*np.searchsorted(edges, [at, at + size]))] - at] = True
+        first = np.flatnonzero(new)
+        last = np.r_[first[1:], size] - 1
+        inside = first + at < ends[np.searchsorted(starts, first + at, "right") - 1]
+        first, last = first[inside], last[inside]
+        found.append((first + at, last + at, value[(best[first] & np.uint64(0xFFFFFF)).astype(np.int64)]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     first, last, anchor = map(np.concatenate, zip(*found))
@@ -87,6 +92,22 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return first, last, (anchor ^ (anchor >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _ranks(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of ``keys``, numbers below ``2 ** bits``; where one differs from the one before; the rank of each."""
+    places = len(keys).bit_length()
+    if bits + places <= 64:  # a key and its place fit into one number, and plain numbers are sorted much faster
+        found = np.sort(keys << np.uint64(places) | np.arange(len(keys), dtype=np.uint64))
+        order = (found & np.uint64((1 << places) - 1)).view(np.int64)
+        found >>= np.uint64(places)
+    else:
+        order = np.argsort(keys)
+        found = keys[order]
+    step = np.r_[False, found[1:] != found[:-1]]
+    rank = np.empty(len(keys), np.uint64)
+    rank[order] = np.cumsum(step, dtype=np.uint64)
+    return order, step, rank
+
+
 def common_prefixes(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of ``text`` in order, and where the next one shares less than ``length`` bytes with the one before.
 
@@ -96,18 +117,15 @@ def common_prefixes(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray,
     strings one byte longer.  Only intervals that end where no prefix is known yet go on.
     """
     n = len(text)
-    words = np.ndarray(n, ">u8", text.tobytes() + b"\0" * 8, strides=(1,))
-    rank = np.unique(words.astype(np.uint64), return_inverse=True)[1].astype(np.uint64)
-    short = None
-    for width in (8, 16, 32):
+    words = np.ndarray(n, ">u4", text.tobytes() + b"\0" * 4, strides=(1,))
+    rank = _ranks(words.astype(np.uint64), 32)[2]
+    bits = (n + 1).bit_length()
+    for width in (4, 8, 16, 32):
+        if width == 16:
+            short = rank
         behind = np.zeros(n, np.uint64)
         behind[:max(0, n - width)] = rank[width:] + np.uint64(1)
-        pair = rank << np.uint64(32) | behind
-        order = np.argsort(pair)
-        step = np.r_[False, pair[order[1:]] != pair[order[:-1]]]
-        rank[order] = np.cumsum(step, dtype=np.uint64)
-        if short is None:
-            short = rank.copy()
+        order, _, rank = _ranks(rank << np.uint64(bits) | behind, 2 * bits)
     known = np.ones(n + 1, bool)
     known[1:n] = short[order[1:]] != short[order[:-1]]
     place = np.empty(n, np.int64)
@@ -137,6 +155,18 @@ def _spread(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def _different(texts: Iterable[bytes], sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Which of the different texts each text is, and these; ``texts`` holds them one behind the other."""
+    edges = pa.py_buffer(np.r_[0, np.cumsum(sizes, dtype=np.int64)])
+    found = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, edges, pa.py_buffer(b"".join(texts))]).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary
+
+
+def _edges(texts: pa.Array) -> np.ndarray:
+    """Where each text begins in the data of the array and, last, the end."""
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+
+
 class _Block:
     """The texts of a block, and its part of the exchange; the same rows always give the same messages."""
 
@@ -147,7 +177,7 @@ class _Block:
         self.order = np.lexsort((np.array([xxhash.xxh64_intdigest(t.as_buffer() or b"") for t in texts], np.uint64), ids))
         texts = texts.take(pa.array(self.order))
         self.ids, self.buckets = ids[self.order], buckets
-        self.starts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        self.starts = _edges(texts)
         self.data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:self.starts[-1]]
         self.first, self.last, self.anchor = anchored_runs(self.data, self.starts)
         self.anchors, self.which = np.unique(self.anchor, return_inverse=True)
@@ -185,38 +215,34 @@ class _Block:
         self.at = np.r_[first[~common], single]
         self.until = np.r_[last[~common], single] + LENGTH
         self.of = np.r_[doc[~common], np.repeat(doc[common], counts)]
-        data, index = self.data.tobytes(), {}
-        number = np.fromiter((index.setdefault(data[a:b], len(index)) for a, b in zip(self.at.tolist(), self.until.tolist())),
-                             np.int64, len(self.at))
-        keys = np.zeros(len(index), np.uint64)
+        data = self.data.tobytes()
+        number, texts = _different((data[a:b] for a, b in zip(self.at.tolist(), self.until.tolist())), self.until - self.at)
+        keys = np.zeros(len(texts), np.uint64)
         alone = len(key) - common.sum()
         keys[number[:alone]] = key[~common]
-        texts = list(index)
         for i in np.unique(number[alone:]).tolist():
-            keys[i] = xxhash.xxh64_intdigest(texts[i])
+            keys[i] = xxhash.xxh64_intdigest(texts[i].as_buffer())
         order = np.argsort(keys, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        self.keys, self.texts, self.number = keys[order], [texts[i] for i in order.tolist()], place[number]
+        self.keys, self.texts, self.number = keys[order], texts.take(pa.array(order)), place[number]
         self.earliest = np.full(len(order), _LAST)
         np.minimum.at(self.earliest, self.number, self.ids[self.of])
 
     def offers(self) -> list[tuple[int, bytes, bytes]]:
-        """For each bucket the shared texts, and the length and earliest document of each."""
-        out = []
-        for bucket, a, b in self.parts(self.keys):
-            sizes = np.array([*map(len, self.texts[a:b])], np.int64)
-            out.append((bucket, b"".join(self.texts[a:b]), np.stack([sizes, self.earliest[a:b]]).tobytes()))
-        return out
+        """For each bucket the shared texts, and the length, anchor and earliest document of each."""
+        numbers, edges, data = np.empty(len(self.keys), _OFFER), _edges(self.texts), self.texts.buffers()[2]
+        numbers["size"], numbers["anchor"], numbers["doc"] = np.diff(edges), self.keys & np.uint64(0xFFFFFFFF), self.earliest
+        return [(bucket, data[edges[a]:edges[b]].to_pybytes(), numbers[a:b].tobytes()) for bucket, a, b in self.parts(self.keys)]
 
     def removed(self, finds: dict[int, bytes]) -> np.ndarray:
         """Which bytes of ``data`` an earlier document covers."""
         seen = self.earliest[self.number] < self.ids[self.of]
         begin, end = [self.at[seen]], [self.until[seen]]
-        runs = [np.frombuffer(finds[bucket], np.int64).reshape(4, -1) + np.array([[a], [0], [0], [0]])
-                for bucket, a, _ in self.parts(self.keys) if bucket in finds]
+        runs = [(a, np.frombuffer(finds[bucket], _FIND)) for bucket, a, _ in self.parts(self.keys) if bucket in finds]
         if runs:
-            text, first, last, doc = np.concatenate(runs, axis=1)
+            text = np.concatenate([a + found["text"].astype(np.int64) for a, found in runs])
+            first, last, doc = (np.concatenate([found[c] for _, found in runs]).astype(np.int64) for c in ("first", "last", "doc"))
             counts = np.bincount(text, minlength=len(self.keys))
             each = counts[self.number]
             run = np.repeat((np.cumsum(counts) - counts)[self.number], each) + _spread(each)
@@ -242,33 +268,41 @@ def _answer(questions: list[bytes], common: int) -> list[bytes]:
 
 def _find(offers: list[tuple[bytes, bytes]]) -> list[bytes]:
     """For each block, the stretches of its texts that a document earlier than its own has."""
-    index: dict[bytes, int] = {}
-    numbers, own = [], []
-    for text, numbers_of in offers:
-        sizes, docs = np.frombuffer(numbers_of, np.int64).reshape(2, -1)
-        edges = np.cumsum(np.r_[0, sizes]).tolist()
-        numbers.append(np.fromiter((index.setdefault(text[a:b], len(index)) for a, b in zip(edges, edges[1:])), np.int64, len(sizes)))
-        own.append(docs)
-    earliest = np.full(len(index), _LAST)
-    np.minimum.at(earliest, np.concatenate(numbers), np.concatenate(own))
-    sizes = np.array([*map(len, index)], np.int64)
-    starts, strings = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
-    order, step = common_prefixes(np.frombuffer(b"".join(index), np.uint8))
-    docs = np.full(len(order), _LAST)
-    docs[np.repeat(starts, strings) + _spread(strings)] = np.repeat(earliest, strings)
-    lowest = np.minimum.reduceat(docs[order], np.flatnonzero(step))[np.cumsum(step) - 1]
-    docs[order] = lowest
-    out = []
-    for which, mine in zip(numbers, own):
-        counts = strings[which]
-        text, string = np.repeat(np.arange(len(which)), counts), _spread(counts)
-        doc = docs[starts[which][text] + string]
-        earlier = np.flatnonzero(doc < mine[text])
-        text, string, doc = text[earlier], string[earlier], doc[earlier]
-        cut = np.flatnonzero((text[1:] != text[:-1]) | (string[1:] != string[:-1] + 1) | (doc[1:] != doc[:-1])) + 1
-        first, last = (np.r_[0, cut], np.r_[cut, len(text)] - 1) if len(text) else (cut, cut)
-        out.append(np.stack([text[first], string[first], string[last], doc[first]]).astype(np.int64).tobytes())
-    return out
+    told = [np.frombuffer(numbers, _OFFER) for _, numbers in offers]
+    blocks, told = np.cumsum([0, *map(len, told)]), np.concatenate(told)
+    which, texts = _different((text for text, _ in offers), told["size"])
+    earliest = np.full(len(texts), _LAST)
+    np.minimum.at(earliest, which, told["doc"])
+    sizes, anchor = np.empty(len(texts), np.int64), np.empty(len(texts), np.uint32)
+    sizes[which], anchor[which] = told["size"], told["anchor"]
+    strings = sizes - LENGTH + 1
+    docs = np.repeat(earliest, strings)
+    # Only different texts around one anchor can share strings.
+    _, group, counts = np.unique(anchor, return_inverse=True, return_counts=True)
+    alike = counts[group] > 1
+    if alike.any():
+        order, step = common_prefixes(np.frombuffer(b"".join(texts.filter(pa.array(alike)).to_pylist()), np.uint8))
+        ends = np.cumsum(sizes[alike])
+        at = np.repeat(ends - sizes[alike], strings[alike]) + _spread(strings[alike])
+        alike = np.repeat(alike, strings)
+        first = np.full(len(order), _LAST)
+        first[at] = docs[alike]
+        first[order] = np.minimum.reduceat(first[order], np.flatnonzero(step))[np.cumsum(step) - 1]
+        docs[alike] = first[at]
+    text, string = np.repeat(np.arange(len(texts)), strings), _spread(strings)
+    begin = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (docs[1:] != docs[:-1])])
+    end = np.r_[begin[1:], len(text)] - 1
+    runs = np.bincount(text[begin], minlength=len(texts))
+    each = runs[which]
+    run = np.repeat((np.cumsum(runs) - runs)[which], each) + _spread(each)
+    of = np.repeat(np.arange(len(which)), each)
+    earlier = docs[begin[run]] < told["doc"][of]
+    run, of = run[earlier], of[earlier]
+    found = np.empty(len(of), _FIND)
+    found["text"] = of - np.repeat(blocks[:-1], np.diff(blocks))[of]
+    found["first"], found["last"], found["doc"] = string[begin[run]], string[end[run]], docs[begin[run]]
+    parts = np.searchsorted(of, blocks).tolist()
+    return [found[a:b].tobytes() for a, b in zip(parts, parts[1:])]
 
 
 def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyword_pulse.llm import repeats
@@ -45,6 +46,27 @@ def test_prefix_lengths_equal_comparison():
             assert step[i] == (suffixes[i] != suffixes[i - 1])
 
 
+def exchange(*blocks):
+    """Each block's repeated bytes, found in one bucket."""
+    blocks = [repeats._Block(pa.table({"doc_id": [*ids], "text": [*texts]}), 1) for ids, texts in (zip(*rows) for rows in blocks)]
+    for block, answer in zip(blocks, repeats._answer([block.questions()[0][1] for block in blocks], repeats.COMMON)):
+        block.share({0: answer})
+    finds = repeats._find([block.offers()[0][1:] for block in blocks])
+    return [block.removed({0: found}) for block, found in zip(blocks, finds)]
+
+
+def test_only_different_texts_around_one_anchor_are_sorted(monkeypatch):
+    sorted_bytes = []
+    search = repeats.common_prefixes
+    monkeypatch.setattr(repeats, "common_prefixes", lambda text: sorted_bytes.append(len(text)) or search(text))
+    text = prose(random.Random(2), 2000)
+    first, second = exchange([(1, text)], [(2, text)])
+    assert not first.any() and second.all() and not sorted_bytes
+    first, second = exchange([(1, text)], [(2, text[:5000] + "#" + text[5000:])])
+    assert not first.any() and np.flatnonzero(~second).tolist() == [len(text[:5000].encode())]
+    assert 0 < sum(sorted_bytes) < 1000
+
+
 def test_documents_keep_columns_and_whole_characters(spark):
     passage = "é" * 40
     docs = documents(spark, [(100, passage + "x"), (101, "y" + passage), (102, "Ã" + passage[:30])])
