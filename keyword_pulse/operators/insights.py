@@ -67,17 +67,26 @@ def keyword_suggestions(posts: DataFrame, keywords: Keywords = None) -> DataFram
     ``tagged_posts`` the posts with it that a keyword does catch, and ``missed_share`` is the share of the former in
     both.  Posts and accounts count once however often they were delivered.
     """
-    searched = with_first_keyword(posts.where(F.col("text").isNotNull()).select("post_id", "user_id", "text"), keywords)
+    # All deliveries of a post come together, so that no task has to remember which posts had a term.
+    delivered = posts.where(F.col("text").isNotNull()).select("post_id", "user_id", "text").repartition("post_id")
+    searched = with_computed(with_first_keyword(delivered, keywords), _missed=F.col("keyword").isNull())
 
-    def terms(phrase):
-        words = F.filter(F.split(phrase, " "), lambda w: w != "")
+    def terms(words):
         pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
         return F.concat(words, F.array_compact(pairs))
 
-    found = F.array_distinct(F.flatten(F.transform(F.split("text", _PHRASE_END), terms)))
-    rows = with_computed(searched, _missed=F.col("keyword").isNull()).select("post_id", "user_id", "_missed", F.explode(found).alias("term"))
-    counts = rows.groupBy("term").agg(
-        F.count_distinct(F.when(F.col("_missed"), F.col("post_id"))).alias("missed_posts"),
-        F.count_distinct(F.when(F.col("_missed"), F.col("user_id"))).alias("missed_accounts"),
-        F.count_distinct(F.when(~F.col("_missed"), F.col("post_id"))).alias("tagged_posts"))
+    def found(texts):
+        phrases = F.flatten(F.transform(texts, lambda text: F.split(text, _PHRASE_END)))
+        words = F.transform(phrases, lambda phrase: F.filter(F.split(phrase, " "), lambda w: w != ""))
+        return F.explode(F.array_distinct(F.flatten(F.transform(words, terms)))).alias("term")
+
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    by_post = searched.where(F.col("post_id").isNotNull()).groupBy("post_id", "_missed").agg(F.collect_set("text").alias("texts")).select(
+        F.when(F.col("_missed"), one).otherwise(none).alias("missed_posts"), none.alias("missed_accounts"),
+        F.when(F.col("_missed"), none).otherwise(one).alias("tagged_posts"), found(F.col("texts")))
+    # Dealt out first, as most accounts use a term once, and repeats looked for earlier would only fill the memory.
+    by_account = searched.where(F.col("_missed") & F.col("user_id").isNotNull()).select("user_id", found(F.array("text"))).repartition(
+        "term", "user_id").distinct().select(none.alias("missed_posts"), one.alias("missed_accounts"), none.alias("tagged_posts"), "term")
+    counts = by_post.unionByName(by_account).groupBy("term").agg(
+        *[F.sum(c).alias(c) for c in ("missed_posts", "missed_accounts", "tagged_posts")])
     return counts.where("missed_posts > 0").withColumn("missed_share", F.col("missed_posts") / (F.col("missed_posts") + F.col("tagged_posts")))

@@ -6,7 +6,7 @@ import os
 
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.operators import aggregates as agg
-from keyword_pulse.operators import running
+from keyword_pulse.operators import insights, running
 
 
 def _plan(df) -> str:
@@ -40,3 +40,9 @@ def test_running_sums_reuse_the_shuffle(spark, tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "ReusedExchange" in plan
     assert "EvalPython" not in plan
+
+
+def test_suggestions_remember_no_ids_before_they_are_dealt_out(spark, tables):
+    plan = _plan(insights.keyword_suggestions(_posts(spark, tables), KeywordList.default())).splitlines()
+    below = [after for line, after in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line and ("post_id" in line or "user_id" in line)]
+    assert below and not any("Aggregate" in line for line in below)
