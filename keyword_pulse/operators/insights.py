keyword_suggestions: shuffle the texts of each account, not its terms

Symptom: keyword_suggestions shuffled more than five times its input, 437 MB for 0.08 GB of posts.
Evidence: 204 MB were pairs of a term and an account, about 24 for each post without a keyword, and all texts were dealt out by post a second time just to make these pairs.
Fix: The texts of an account come together and each of its terms is counted once there; posts of the busiest accounts (a list of at most 1,000) stay spread over tasks, and those accounts are told apart when terms are counted.
Effect: at 1 GB of input CPU 1242 -> 1160 s, shuffle 4.41 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.11 GB, longest task 45 -> 50 s, peak JVM execution memory of a task 642 -> 235 MB; at 6 GB of input CPU 6832 -> 5491 s, shuffle 26.57 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.63 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 709 -> 436 MB; with hot keys, at 1 GB of input CPU 1046 -> 1185 s, shuffle 4.31 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.10 GB, longest task 36 -> 50 s, peak JVM execution memory of a task 642 -> 268 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyword_pulse.functions.lexicon import NEGATIVE, POSITIVE
 from keyword_pulse.functions.text import LINE_BREAKS, MICROS_PER_HOUR, floor_time
 from keyword_pulse.operators.aggregates import rated_posts
-from keyword_pulse.operators.keywords import Keywords, with_computed, with_first_keyword
+from keyword_pulse.operators.keywords import Keywords, unmatched_posts, with_computed, with_first_keyword
 
 #: Days whose same hour shows what is usual.
 USUAL_DAYS = 7
@@ -56,6 +56,9 @@ def keyword_top_accounts(posts: DataFrame, keywords: Keywords = None, top: int =
         "keyword", "place", "user_id", "mentions", (F.col("mentions") / F.col("_all")).alias("share"), POSITIVE, NEGATIVE)
 
 
+#: Busy accounts have more posts than this, and there are so many of them at most.
+BUSY_POSTS, BUSY_ACCOUNTS = 1_000, 1_000
+
 #: Between two words of a phrase stands one space; any other run of blanks and line breaks ends it.
 _PHRASE_END = f"[ \\t{''.join(LINE_BREAKS)}]{{2,}}|[\\t{''.join(LINE_BREAKS)}]"
 
@@ -67,9 +70,6 @@ def keyword_suggestions(posts: DataFrame, keywords: Keywords = None) -> DataFram
     ``tagged_posts`` the posts with it that a keyword does catch, and ``missed_share`` is the share of the former in
     both.  Posts and accounts count once however often they were delivered.
     """
-    # All deliveries of a post come together, so that no task has to remember which posts had a term.
-    delivered = posts.where(F.col("text").isNotNull()).select("post_id", "user_id", "text").repartition("post_id")
-    searched = with_computed(with_first_keyword(delivered, keywords), _missed=F.col("keyword").isNull())
 
     def terms(words):
         pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
@@ -81,12 +81,30 @@ def keyword_suggestions(posts: DataFrame, keywords: Keywords = None) -> DataFram
         return F.explode(F.array_distinct(F.flatten(F.transform(words, terms)))).alias("term")
 
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    by_post = searched.where(F.col("post_id").isNotNull()).groupBy("post_id", "_missed").agg(F.collect_set("text").alias("texts")).select(
-        F.when(F.col("_missed"), one).otherwise(none).alias("missed_posts"), none.alias("missed_accounts"),
+    # All deliveries of a post come together, so that no task has to remember which posts had a term.
+    delivered = posts.where(F.col("text").isNotNull() & F.col("post_id").isNotNull()).select("post_id", "text").repartition("post_id")
+    searched = with_computed(with_first_keyword(delivered, keywords), _missed=F.col("keyword").isNull())
+    by_post = searched.groupBy("post_id", "_missed").agg(F.collect_set("text").alias("texts")).select(
+        F.when(F.col("_missed"), one).otherwise(none).alias("missed_posts"), none.alias("accounts"), F.lit(None).cast("bigint").alias("busy"),
         F.when(F.col("_missed"), none).otherwise(one).alias("tagged_posts"), found(F.col("texts")))
-    # Dealt out first, as most accounts use a term once, and repeats looked for earlier would only fill the memory.
-    by_account = searched.where(F.col("_missed") & F.col("user_id").isNotNull()).select("user_id", found(F.array("text"))).repartition(
-        "term", "user_id").distinct().select(none.alias("missed_posts"), one.alias("missed_accounts"), none.alias("tagged_posts"), "term")
+    # So do the texts of an account, which are far smaller than its terms.  The posts of a busy account would be too many
+    # for one task: they stay apart, and repeats of the account are left out when its terms are counted.
+    missed = unmatched_posts(posts.where(F.col("user_id").isNotNull()).select("post_id", "user_id", "text"), keywords)
+    dealt = missed.join(F.broadcast(_busy_accounts(posts)), F.col("user_id") == F.col("busy"), "left").select(
+        "user_id", "busy", F.when(F.col("busy").isNotNull(), F.col("post_id")).alias("_apart"), "text").repartition("user_id", "_apart")
+    by_account = dealt.groupBy("user_id", "busy", "_apart").agg(F.collect_set("text").alias("texts")).select(
+        none.alias("missed_posts"), F.when(F.col("busy").isNull(), one).otherwise(none).alias("accounts"), "busy",
+        none.alias("tagged_posts"), found(F.col("texts")))
     counts = by_post.unionByName(by_account).groupBy("term").agg(
-        *[F.sum(c).alias(c) for c in ("missed_posts", "missed_accounts", "tagged_posts")])
+        F.sum("missed_posts").alias("missed_posts"), (F.sum("accounts") + F.count_distinct("busy")).alias("missed_accounts"),
+        F.sum("tagged_posts").alias("tagged_posts"))
     return counts.where("missed_posts > 0").withColumn("missed_share", F.col("missed_posts") / (F.col("missed_posts") + F.col("tagged_posts")))
+
+
+def _busy_accounts(posts: DataFrame) -> DataFrame:
+    """``busy``: the accounts with most posts, a short list however large the feed is.
+
+    Posts are estimated, which is enough to share out work but not for a result.
+    """
+    top = posts.agg(F.call_function("approx_top_k", F.col("user_id"), F.lit(BUSY_ACCOUNTS)).alias("top"))
+    return top.select(F.inline("top")).where(F.col("count") > BUSY_POSTS).select(F.col("item").alias("busy"))

@@ -46,3 +46,11 @@ def test_suggestions_remember_no_ids_before_they_are_dealt_out(spark, tables):
     plan = _plan(insights.keyword_suggestions(_posts(spark, tables), KeywordList.default())).splitlines()
     below = [after for line, after in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line and ("post_id" in line or "user_id" in line)]
     assert below and not any("Aggregate" in line for line in below)
+
+
+def test_suggestions_shuffle_texts_and_not_the_terms_of_each_account(spark, tables):
+    plan = _plan(insights.keyword_suggestions(_posts(spark, tables), KeywordList.default()))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("term" in line and "user_id" in line for line in dealt)
+    # The texts are dealt out once by post and once by account.
+    assert sum("post_id" in line for line in dealt) == 1 and sum("user_id" in line for line in dealt) == 1
