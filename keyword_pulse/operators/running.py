@@ -37,6 +37,8 @@ def running_sums(
     bucket: Column,
     order: Sequence[str | Column],
     values: Mapping[str, Column],
+    *,
+    cached: bool = False,
 ) -> DataFrame:
     """Add, per name in ``values``, the running sum of that value over rows of
     the same ``keys`` ordered by (``bucket``, ``order``), current row included.
@@ -45,6 +47,9 @@ def running_sums(
     negative (they are counts).  One shuffle on (keys, bucket) feeds both the
     within-bucket window and the bucket totals (the exchange is reused); only
     the small table of totals is shuffled again.
+
+    Pass ``cached=True`` if ``df`` is persisted.  Spark doesn't reuse a shuffle of
+    cached rows, so the totals are then added up where the rows are.
     """
     keys = list(keys)
     d = df.withColumn(_BUCKET, bucket)
@@ -55,30 +60,34 @@ def running_sums(
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = part.select("*", *[F.sum(f"_v_{n}").over(w_in).alias(f"_in_{n}") for n in values])
 
-    # A running sum of non-negative values peaks at its bucket's total.  Taking
-    # the totals from the windowed rows makes both branches start from the
-    # same shuffle, which Spark then runs once and reuses; the source (and
-    # its text work) is not read a second time.
-    totals = within.groupBy(*keys, _BUCKET).agg(*[F.max(f"_in_{n}").alias(f"_t_{n}") for n in values])
-    offsets = _offsets(totals, keys, list(values))
+    if cached:
+        counted = d.select(*keys, _BUCKET, *[F.col(f"_v_{n}").alias(f"_t_{n}") for n in values])
+        totals = counted.groupBy(*keys, _BUCKET).agg(*[F.sum(f"_t_{n}").alias(f"_t_{n}") for n in values])
+    else:
+        # A running sum of non-negative values peaks at its bucket's total.  Taking
+        # the totals from the windowed rows makes both branches start from the
+        # same shuffle, which Spark then runs once and reuses; the source (and
+        # its text work) is not read a second time.
+        totals = counted = within.groupBy(*keys, _BUCKET).agg(*[F.max(f"_in_{n}").alias(f"_t_{n}") for n in values])
+    offsets = _offsets(totals, counted, keys, list(values))
     joined = within.join(offsets, [*keys, _BUCKET])
     kept = [c for c in df.columns if c not in values]
     return joined.select(*kept, *[(F.col(f"_in_{n}") + F.col(f"_o_{n}")).alias(n) for n in values])
 
 
-def _offsets(totals: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """Sums of all earlier buckets, in two levels.
+def _offsets(totals: DataFrame, counted: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Sums of all earlier buckets, in two levels; ``counted`` are the totals or rows that add up to them.
 
     Buckets are summed within spans of 4096, and spans among each other, so that
     a key with many short buckets is not one task either.
     """
-    spans = totals.withColumn(_SPAN, F.shiftright(_BUCKET, 12))
+    span = F.shiftright(_BUCKET, 12)
 
     def earlier(order: str, *part: str):
         return Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
-    within = spans.select(*keys, _SPAN, _BUCKET, *[F.coalesce(F.sum(f"_t_{n}").over(earlier(_BUCKET, *keys, _SPAN)), F.lit(0)).alias(f"_w_{n}") for n in names])
-    before = spans.groupBy(*keys, _SPAN).agg(*[F.sum(f"_t_{n}").alias(f"_t_{n}") for n in names]).select(
+    within = totals.withColumn(_SPAN, span).select(*keys, _SPAN, _BUCKET, *[F.coalesce(F.sum(f"_t_{n}").over(earlier(_BUCKET, *keys, _SPAN)), F.lit(0)).alias(f"_w_{n}") for n in names])
+    before = counted.withColumn(_SPAN, span).groupBy(*keys, _SPAN).agg(*[F.sum(f"_t_{n}").alias(f"_t_{n}") for n in names]).select(
         *keys, _SPAN, *[F.coalesce(F.sum(f"_t_{n}").over(earlier(_SPAN, *keys)), F.lit(0)).alias(f"_s_{n}") for n in names])
     return within.join(before, [*keys, _SPAN]).select(*keys, _BUCKET, *[(F.col(f"_w_{n}") + F.col(f"_s_{n}")).alias(f"_o_{n}") for n in names])
 

@@ -388,6 +388,7 @@ def _running_step(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-post running totals of one micro-batch, continued from the state
     before it.  Returns (tagged rows with totals, new state, unmatched rows).
+    ``searched`` is persisted, see :func:`_with_searched`.
 
     Inside the micro-batch the numbering is distributed (per keyword and time
     bucket); the previous totals are one row per configured keyword.
@@ -400,6 +401,7 @@ def _running_step(
         time_bucket(F.col("received_at"), bucket),
         ["received_at", "post_id"],
         {"mentions": F.lit(1), "positive": (s == POSITIVE).cast("int"), "negative": (s == NEGATIVE).cast("int")},
+        cached=True,
     )
     prev = state.latest(before=batch_id)
     if seed_all:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from keyword_pulse.functions.keywords import KeywordList
 from keyword_pulse.operators import running
+from keyword_pulse.operators.keywords import with_first_keyword
 from keyword_pulse.sinks.writers import write_json_lines
 from keyword_pulse.sources.posts import read_posts
 from keyword_pulse.streaming import jobs
+from keyword_pulse.streaming.versioned import VersionedTable
 
 SCHEMA = "post_id long, created_at timestamp, received_at timestamp, text string"
 KW = KeywordList.default()
@@ -232,3 +234,27 @@ def test_printed_posts_are_limited_per_micro_batch(spark, scratch_dir, capfd):
     printed = capfd.readouterr().out
     assert printed.count("-- micro-batch") == 2
     assert sum(text in printed for _, _, text in BATCHES[0]) == 2 and "Storm vs Spark" in printed
+
+
+def test_running_totals_shuffle_a_micro_batch_once(spark, scratch_dir):
+    posts = spark.createDataFrame([(1, None, "spark")], "post_id long, received_at timestamp, text string")
+    searched = with_first_keyword(posts, KW).withColumn("sentiment", F.lit("neutral")).persist()
+    state = VersionedTable(spark, f"{scratch_dir}/state", jobs.STATE_SCHEMA)
+    totals, _, _ = jobs._running_step(searched, 0, KW, state, bucket="1 second", seed_all=True)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    searched.unpersist()
+    assert plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_running_sums_of_cached_rows_are_the_same(spark):
+    # Made-up posts: copies, posts without a time or keyword, and gaps from none to days.
+    rows = [(i % 37, None if i % 11 == 0 else (i * i) % 500 * 997, (None, "spark", "storm")[i % 3], i % 37 % 2) for i in range(300)]
+    posts = spark.createDataFrame(rows, "post_id long, second long, keyword string, good int").withColumn("at", F.timestamp_seconds("second"))
+
+    def sums(df, cached):
+        out = running.running_sums(df, ["keyword"], running.time_bucket(F.col("at"), "1 second"), ["at", "post_id"], {"n": F.lit(1), "good_n": F.col("good")}, cached=cached)
+        return sorted((tuple(r) for r in out.collect()), key=repr)
+
+    read_once = sums(posts, False)
+    assert sums(posts.persist(), True) == read_once and len(read_once) == 200
+    posts.unpersist()
