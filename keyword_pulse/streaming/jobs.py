@@ -134,8 +134,10 @@ def start_aggregate(
         else:
             # Spark emits every key that received input; keep only rows whose
             # values differ from the published version.
-            published = batch.join(table.latest(before=batch_id), list(batch.columns), "left_anti")
-            _overwrite(published, f"{out}/changes/batch_id={batch_id}")
+            changed = batch.join(table.latest(before=batch_id), list(batch.columns), "left_anti")
+            _overwrite(changed, f"{out}/changes/batch_id={batch_id}")
+            # Read back, so that the upsert doesn't compare the versions again.
+            published = spark.read.schema(schema).parquet(f"{out}/changes/batch_id={batch_id}")
             table.upsert(published, key, batch_id)
         if echo:
             print(f"-- micro-batch {batch_id}")

@@ -258,3 +258,19 @@ def test_running_sums_of_cached_rows_are_the_same(spark):
     read_once = sums(posts, False)
     assert sums(posts.persist(), True) == read_once and len(read_once) == 200
     posts.unpersist()
+
+
+def test_changed_totals_are_found_once(spark, scratch_dir, monkeypatch):
+    plans, upsert = [], VersionedTable.upsert
+
+    def seen(table, changed, key, batch_id):
+        plans.append(changed._jdf.queryExecution().optimizedPlan().toString())
+        upsert(table, changed, key, batch_id)
+
+    monkeypatch.setattr(VersionedTable, "upsert", seen)
+    landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    for i in range(2):
+        _land(spark, landing, i)
+    _run(jobs.start_keyword_report(_stream(spark, landing), out, ck, KW, trigger=NOW))
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    assert _report(spark, out) == {"spark": (2, 1, 0), "storm": (1, 0, 1)}
